@@ -312,3 +312,13 @@ def health_gate(
     if failed:
         raise quality.RuleViolation(failed, [row])
     return spark.createDataFrame([(name, bool(ok)) for name, ok in row.items()], "name string, passed boolean")
+
+
+def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: number of absolute 10y daily changes and their p50, p90 and p99.
+
+    The quantiles come from a mergeable sketch (``percentile_approx``) that every task
+    fills for its share before one small merge per series, so a long history never has
+    to be sorted or gathered in one place.
+    """
+    return curves.change_quantiles(_current(spark, folder))
