@@ -32,9 +32,12 @@ TRACKED = ("yield_pct",)
 START, END = "__START_AT", "__END_AT"
 
 
-def observations(bronze: DataFrame) -> DataFrame:
-    """Typed long rows that pass the drop rule: the input of every history view."""
-    return keep_passing(typed_long(bronze), LONG_RULES)
+def observations(bronze: DataFrame, months: tuple[float, ...] | None = None) -> DataFrame:
+    """Typed long rows that pass the drop rule: the input of every history view.
+
+    ``months`` limits the maturities (and so the columns read from bronze).
+    """
+    return keep_passing(typed_long(bronze, months=months), LONG_RULES)
 
 
 def _winner(columns: list[str]) -> Column:

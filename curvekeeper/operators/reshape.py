@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvekeeper.functions.parsing import strict_curve_date, yield_value
+from curvekeeper.functions.parsing import strict_curve_date
 from curvekeeper.functions.tenors import maturity_columns, tenor_label_col
 
 LINEAGE_COLUMNS = ["_source_file", "_file_modified_at", "_ingested_at"]
@@ -24,11 +24,17 @@ class NoMaturityColumns(ValueError):
     """Raised when a wide table has no column that names a maturity."""
 
 
-def tenor_columns(bronze: DataFrame) -> list[tuple[str, float]]:
-    """The maturity columns of a wide table with their months; an error if there are none."""
+def tenor_columns(bronze: DataFrame, months: tuple[float, ...] | None = None) -> list[tuple[str, float]]:
+    """The maturity columns of a wide table with their months; an error if there are none.
+
+    With ``months``, only columns of those maturities are kept, so a job that needs a
+    few maturities reads only their columns from the scan.
+    """
     found = maturity_columns(bronze.columns)
     if not found:
         raise NoMaturityColumns(f"no maturity columns among {bronze.columns}")
+    if months is not None:
+        found = [(c, m) for c, m in found if m in months]
     return found
 
 
@@ -38,44 +44,55 @@ def _with_series(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn(SERIES, F.lit(None).cast("string"))
 
 
-def unpivot_curve(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def unpivot_curve(
+    bronze: DataFrame, keep: list[str] | None = None, months: tuple[float, ...] | None = None
+) -> DataFrame:
     """One row per wide row and maturity column, NULL cells included.
 
     Output columns: ``date, series``, the ``keep`` columns (lineage by default),
     ``column_name``, ``maturity_months`` and ``yield_raw`` (the cell unchanged).
     """
-    tenors = tenor_columns(bronze)
+    tenors = tenor_columns(bronze, months)
     bronze = _with_series(bronze)
     keep = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
     ids = ["date", SERIES, *keep]
     names = [c for c, _ in tenors]
-    months = F.create_map(*chain.from_iterable((F.lit(c), F.lit(m)) for c, m in tenors))
+    if not names:
+        return bronze.select(
+            *ids,
+            F.lit(None).cast("string").alias("column_name"),
+            F.lit(None).cast("string").alias("yield_raw"),
+            F.lit(None).cast("double").alias("maturity_months"),
+        ).where(F.lit(False))
+    lookup = F.create_map(*chain.from_iterable((F.lit(c), F.lit(m)) for c, m in tenors))
     return (
         bronze.select(*ids, *names)
         .unpivot(ids, names, "column_name", "yield_raw")
-        .withColumn("maturity_months", months[F.col("column_name")])
+        .withColumn("maturity_months", lookup[F.col("column_name")])
     )
 
 
 def drop_blank_cells(cells: DataFrame) -> DataFrame:
     """Trim cells and drop NULL or empty ones, before any rule can see them."""
     trimmed = cells.withColumn("yield_raw", F.trim("yield_raw"))
-    return trimmed.where(F.col("yield_raw").isNotNull() & (F.col("yield_raw") != ""))
+    return trimmed.where(F.col("yield_raw") != "")
 
 
-def typed_long(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def typed_long(
+    bronze: DataFrame, keep: list[str] | None = None, months: tuple[float, ...] | None = None
+) -> DataFrame:
     """Typed long rows: series, curve_date, maturity_months, maturity_label, yield_pct, lineage.
 
     Blank cells are dropped; a malformed date or number becomes NULL so that the rules,
     not a parse error, decide what happens to the row.
     """
-    cells = drop_blank_cells(unpivot_curve(bronze, keep))
+    cells = drop_blank_cells(unpivot_curve(bronze, keep, months))
     lineage = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in cells.columns]
     return cells.select(
         SERIES,
         strict_curve_date(F.col("date")).alias("curve_date"),
         "maturity_months",
         tenor_label_col(F.col("maturity_months")).alias("maturity_label"),
-        yield_value(F.col("yield_raw")).alias("yield_pct"),
+        F.col("yield_raw").try_cast("double").alias("yield_pct"),
         *lineage,
     )

@@ -13,9 +13,23 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group is scanned by one task, and
+    everything before the first shuffle (unpivot, parsing, partial aggregation) would
+    run there. Large inputs already span many partitions and are left alone, so this
+    costs nothing at scale. Filters and column pruning still reach the scan below.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
