@@ -199,9 +199,15 @@ def idempotent_history(bronze: DataFrame) -> DataFrame:
 
 
 def pit_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer every stored point-in-time request from the revision history."""
+    """Answer every stored point-in-time request from the revision history.
+
+    The history is written once and read back, as a refresh stores it, so the lookup's
+    two uses of it (newest known dates and the point match) share one computation.
+    """
+    path = new_workspace(spark, "history")
+    replace_table(_history(spark, folder), path, cluster_by=["series", "curve_date"])
     requests = read_table(spark, folder, "pit_requests")
-    return history.point_in_time_lookup(_history(spark, folder), requests)
+    return history.point_in_time_lookup(spark.read.parquet(path), requests)
 
 
 # ---------------------------------------------------------------- curves
