@@ -44,6 +44,8 @@ def _key(row):
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    actual = [tuple(_norm(v) for v in row) for row in actual]
+    expected = [tuple(_norm(v) for v in row) for row in expected]
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
