@@ -284,16 +284,82 @@ WHERE (r.req_m IS NULL OR r.req_m = h.maturity_months)
   AND h.__START_AT <= r.known_at AND (h.__END_AT IS NULL OR h.__END_AT > r.known_at)
 """)
 
-UNPIVOT_COUNT_SQL = """
-SELECT count(*) AS n FROM (
-  UNPIVOT INCLUDE NULLS (SELECT date, series, COLUMNS('^t_[0-9]+(_[0-9]+)?_(mo|month|months|yr|year|years)$')
-                         FROM bronze_quotes)
-  ON COLUMNS('^t_') INTO NAME column_name VALUE yield_raw)
-"""
-
-
 def render(statement: str, **params) -> str:
     """Fill ``{name}`` placeholders; other braces (regular expressions) are left alone."""
     for name, value in params.items():
         statement = statement.replace("{" + name + "}", str(value))
     return statement
+
+
+LABEL_OF_MONTHS = r"""CASE WHEN {m} >= 12 AND {m} % 12 = 0 THEN CAST(CAST({m} / 12 AS BIGINT) AS VARCHAR) || 'Y'
+     ELSE regexp_replace(CAST({m} AS VARCHAR), '\.0$', '') || 'M' END"""
+
+UNPIVOT_CURVE_SQL = r"""
+WITH b AS (SELECT date, series, _source_file, _file_modified_at,
+                  COLUMNS('^t_[0-9]+(_[0-9]+)?_(mo|month|months|yr|year|years)$')
+           FROM bronze_quotes)
+SELECT date, series, column_name, yield_raw, _source_file, _file_modified_at
+FROM (FROM b UNPIVOT INCLUDE NULLS (yield_raw FOR column_name IN (COLUMNS('^t_'))))
+"""
+
+DROP_BLANK_CELLS_SQL = r"""
+SELECT date, series, column_name, trim(yield_raw) AS yield_raw, _source_file, _file_modified_at FROM (
+  UNPIVOT (SELECT date, series, _source_file, _file_modified_at,
+                  COLUMNS('^t_[0-9]+(_[0-9]+)?_(mo|month|months|yr|year|years)$')
+           FROM bronze_quotes)
+  ON COLUMNS('^t_') INTO NAME column_name VALUE yield_raw)
+WHERE trim(yield_raw) <> ''
+"""
+
+TYPED_LONG_SQL = with_base("""
+SELECT series, curve_date, maturity_months, """ + LABEL_OF_MONTHS.replace("{m}", "maturity_months") + """ AS maturity_label,
+       yield_pct, _source_file, _file_modified_at, _ingested_at
+FROM long_rows
+""")
+
+EXPECT_DROP_SQL = with_base("""
+SELECT series, curve_date, maturity_months, yield_pct, _source_file, _file_modified_at FROM passing
+""")
+
+SCD2_CURRENT_SQL = with_base("""
+SELECT series, curve_date, maturity_months, """ + LABEL_OF_MONTHS.replace("{m}", "maturity_months") + """ AS maturity_label,
+       yield_pct, __START_AT, __END_AT
+FROM history WHERE __END_AT IS NULL
+""")
+
+REJECTED_VALUE_PROFILE_SQL = with_base("""
+SELECT trim(c.yield_raw) AS raw_value,
+       any_value(CASE WHEN TRY_CAST(trim(c.yield_raw) AS DOUBLE) IS NULL THEN 'unparseable'
+                      WHEN isnan(TRY_CAST(trim(c.yield_raw) AS DOUBLE)) THEN 'nan' ELSE 'out_of_range' END) AS kind,
+       count(*) AS rows, count(DISTINCT c._source_file) AS files, count(DISTINCT c.series) AS series_count,
+       min(c._source_file) AS example_file
+FROM cells c
+WHERE trim(c.yield_raw) <> ''
+  AND NOT coalesce(TRY_CAST(trim(c.yield_raw) AS DOUBLE) BETWEEN -2 AND 25, false)
+GROUP BY 1
+""")
+
+DUPLICATE_BRONZE_ROWS_SQL = """
+SELECT _source_file, date, series, copies
+FROM (SELECT *, count(*) AS copies FROM bronze_quotes GROUP BY ALL) WHERE copies > 1
+"""
+
+LATE_FILES_SQL = """
+WITH f AS (SELECT _source_file, max(_file_modified_at) AS m, min(_ingested_at) AS l, count(*) AS n
+           FROM bronze_quotes GROUP BY 1)
+SELECT a._source_file, a.m AS _file_modified_at, a.l AS loaded_at, count(*) AS newer_loaded_before,
+       CAST(floor(epoch_us(max(b.m) - a.m) / 1000000) AS BIGINT) AS max_gap_seconds, a.n AS rows
+FROM f a JOIN f b ON b.l < a.l AND b.m > a.m
+GROUP BY a._source_file, a.m, a.l, a.n
+"""
+
+TENOR_LABEL_SQL = """
+SELECT months, """ + LABEL_OF_MONTHS.replace("{m}", "months") + """ AS label, CAST(count(*) AS INTEGER) AS columns FROM (
+  SELECT CAST(regexp_extract(column_name, '^t_([0-9]+)', 1)
+              || CASE WHEN regexp_matches(column_name, '^t_[0-9]+_[0-9]+_')
+                      THEN '.' || regexp_extract(column_name, '^t_[0-9]+_([0-9]+)_', 1) ELSE '' END AS DOUBLE)
+         * CASE WHEN regexp_matches(column_name, '_(yr|year|years)$') THEN 12 ELSE 1 END AS months
+  FROM (SELECT column_name FROM (DESCRIBE SELECT * FROM bronze_quotes)
+        WHERE regexp_full_match(column_name, 't_[0-9]+(_[0-9]+)?_(mo|month|months|yr|year|years)')))
+GROUP BY months
+"""
