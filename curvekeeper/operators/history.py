@@ -9,7 +9,8 @@ function of the observations, so it does not depend on arrival order or exact re
 2. a version opens where the winner's value differs from the previous winner's;
 3. a version ends where the next one opens (half-open interval ``[start, end)``).
 
-Steps 2 and 3 are window passes that share one shuffle by key and one sort.
+Steps 2 and 3 are window passes over (key, time segment), stitched across segment
+borders by small per-segment tables (see :func:`scd2_history`).
 Views that only need "the value known at time t" skip the window altogether and take
 the winning observation per key with an aggregation.
 """
@@ -104,25 +105,75 @@ def sequence_winners(obs: DataFrame, keys=KEY, tracked=TRACKED) -> DataFrame:
     )
 
 
-def scd2_history(obs: DataFrame, keys=KEY, tracked=TRACKED) -> DataFrame:
+# Time segments that split one key's timeline for the window passes of the history.
+SEGMENT = "month"
+
+
+def scd2_history(obs: DataFrame, keys=KEY, tracked=TRACKED, segment: str = SEGMENT) -> DataFrame:
     """Full revision history: one row per version with ``__START_AT`` and ``__END_AT``.
 
     Only the ``tracked`` columns open versions: A, A gives one version, A, B, A three.
+
+    The window pass runs per (key, time segment) rather than per key, so a curve point
+    delivered an enormous number of times still spreads over many tasks. What it cannot
+    see across a segment border comes from a small per-segment table (first, last and
+    first changing winner of each segment), whose rows per key the calendar bounds:
+
+    * a segment's first winner is compared with the last winner of the key's previous
+      segment;
+    * a segment's last version ends where the first version of a later segment opens.
+
+    The per-segment table is aggregated from the window's own output, which is already
+    partitioned by (key, segment), and joins back without moving the large side again.
     """
-    winners = sequence_winners(obs, keys, tracked)
-    by_key = Window.partitionBy(*keys).orderBy(SEQUENCE)
-    state = F.struct(*tracked)
-    opened = (
-        winners.withColumn("_prev", F.lag(state).over(by_key))
-        .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(state))
-        .drop("_prev")
+    # Floating-point key columns travel as their exact text, so the key needs no NaN
+    # normalisation and every step below shares one partitioning by (key, segment).
+    double_keys = {f.name for f in obs.schema.fields if f.name in keys and f.dataType.typeName() == "double"}
+    key_parts = [F.col(k).cast("string").alias(k) if k in double_keys else F.col(k) for k in keys]
+    winners = sequence_winners(obs, keys, tracked).select(
+        F.struct(*key_parts).alias("_key"),
+        F.date_trunc(segment, F.col(SEQUENCE)).alias("_seg"),
+        SEQUENCE,
+        F.struct(*tracked).alias("_state"),
     )
-    return opened.select(
+    in_segment = Window.partitionBy("_key", "_seg").orderBy(SEQUENCE)
+    stepped = winners.withColumn("_prev", F.lag("_state").over(in_segment))
+    changed = F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_state"))
+    segments = stepped.groupBy("_key", "_seg").agg(
+        F.min(F.struct(SEQUENCE, "_state")).alias("_first"),
+        F.max(F.struct(SEQUENCE, "_state")).alias("_last"),
+        F.min(F.when(changed, F.col(SEQUENCE))).alias("_change"),
+    )
+    by_segment = Window.partitionBy("_key").orderBy("_seg")
+    carried = segments.withColumn("_carry", F.lag("_last._state").over(by_segment))
+    opens_at_first = F.col("_carry").isNull() | ~F.col("_carry").eqNullSafe(F.col("_first._state"))
+    linked = carried.withColumn(
+        "_opened_at", F.when(opens_at_first, F.col(f"_first.{SEQUENCE}")).otherwise(F.col("_change"))
+    ).select(
+        "_key",
+        "_seg",
+        "_carry",
+        F.first("_opened_at", ignorenulls=True)
+        .over(by_segment.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_next"),
+    )
+    previous = F.coalesce(F.col("_prev"), F.col("_carry"))
+    opened = stepped.join(linked, ["_key", "_seg"]).where(
+        previous.isNull() | ~previous.eqNullSafe(F.col("_state"))
+    )
+    closed = opened.withColumn(END, F.coalesce(F.lead(SEQUENCE).over(in_segment), F.col("_next")))
+    restored = [
+        F.col(f"_key.{k}").cast("double").alias(k) if k in double_keys else F.col(f"_key.{k}").alias(k)
+        for k in keys
+    ]
+    return closed.select(
+        *restored, *[F.col(f"_state.{c}").alias(c) for c in tracked], F.col(SEQUENCE).alias(START), END
+    ).select(
         *keys,
         tenor_label_col(F.col("maturity_months")).alias("maturity_label"),
         *tracked,
-        F.col(SEQUENCE).alias(START),
-        F.lead(SEQUENCE).over(by_key).alias(END),
+        START,
+        END,
     )
 
 

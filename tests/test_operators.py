@@ -130,9 +130,10 @@ def _obs(spark, rows):
     )
 
 
-def test_history_a_b_a_and_late_file(spark):
+@pytest.mark.parametrize("segment", ["day", "month"])
+def test_history_a_b_a_and_late_file(spark, segment):
     one_shot = _obs(spark, [(4.2, 1, "a"), (4.2, 3, "c"), (4.3, 2, "b")])
-    versions = history.scd2_history(one_shot).orderBy("__START_AT").collect()
+    versions = history.scd2_history(one_shot, segment=segment).orderBy("__START_AT").collect()
     assert [(v["yield_pct"], v["__START_AT"].day, v["__END_AT"] and v["__END_AT"].day) for v in versions] == [
         (4.2, 1, 2), (4.3, 2, 3), (4.2, 3, None)
     ]
@@ -158,9 +159,12 @@ def test_as_of_is_half_open(spark):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from([4.1, 4.2, 4.3]), st.integers(1, 6), st.sampled_from("abc")), min_size=1, max_size=12))
-def test_history_laws(spark, rows):
-    h = history.scd2_history(_obs(spark, rows)).orderBy("__START_AT").collect()
+@given(
+    st.lists(st.tuples(st.sampled_from([4.1, 4.2, 4.3]), st.integers(1, 6), st.sampled_from("abc")), min_size=1, max_size=12),
+    st.sampled_from(["day", "week", "month"]),
+)
+def test_history_laws(spark, rows, segment):
+    h = history.scd2_history(_obs(spark, rows), segment=segment).orderBy("__START_AT").collect()
     assert sum(1 for v in h if v["__END_AT"] is None) == 1
     for older, newer in zip(h, h[1:]):
         assert older["__END_AT"] == newer["__START_AT"]
@@ -168,6 +172,8 @@ def test_history_laws(spark, rows):
     reversed_rows = list(reversed(rows))
     again = history.scd2_history(_obs(spark, reversed_rows + reversed_rows)).orderBy("__START_AT").collect()
     assert again == h
+    whole = history.scd2_history(_obs(spark, rows), segment="year").orderBy("__START_AT").collect()
+    assert whole == h
 
 
 # ---------------------------------------------------------------- health
