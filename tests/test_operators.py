@@ -242,3 +242,17 @@ def test_run_log_summaries(spark):
     assert [r["id"] for r in runlog.malformed_event_details(events).collect()] == ["7"]
     empty = runlog.run_status(events.limit(0)).collect()[0]
     assert (empty["update_id"], empty["state"], empty["overall_status"]) == (None, "UNKNOWN", "ATTENTION NEEDED")
+
+
+# ---------------------------------------------------------------- ordered scans
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 1000)), min_size=1, max_size=60), st.integers(1, 7))
+def test_max_of_earlier_matches_brute_force(spark, rows, ranges):
+    from curvekeeper.operators.ordered import max_of_earlier
+
+    df = spark.createDataFrame([(i, o, v) for i, (o, v) in enumerate(rows)], "id int, o int, v int")
+    got = {r["id"]: r["m"] for r in max_of_earlier(df, "o", "v", "m", ranges).collect()}
+    for i, (o, _) in enumerate(rows):
+        earlier = [v for (o2, v) in rows if o2 < o]
+        assert got[i] == (max(earlier) if earlier else None)
