@@ -70,6 +70,15 @@ spreads AS (
 """
 
 
+def label_sql(months: str) -> str:
+    """Display label of a maturity column: whole years from one year up as <n>Y, else months."""
+    return (
+        f"CASE WHEN {months} >= 12 AND {months} % 12 = 0 "
+        f"THEN CAST(CAST({months} / 12 AS BIGINT) AS VARCHAR) || 'Y' "
+        f"ELSE regexp_replace(CAST({months} AS VARCHAR), '\\.0$', '') || 'M' END"
+    )
+
+
 def with_base(select: str) -> str:
     """A full statement: the shared CTEs, then ``select``."""
     return "WITH " + BASE_CTES.strip() + "\n" + select
@@ -233,11 +242,18 @@ GROUP BY ALL
 """)
 
 CURVE_POINTS_SQL = with_base("""
-SELECT series, curve_date, count(*) AS n_points FROM current GROUP BY ALL
+SELECT series, curve_date,
+       list(struct_pack(months := maturity_months,
+                        label := """ + label_sql("maturity_months") + """,
+                        yield_pct := yield_pct) ORDER BY maturity_months) AS points,
+       CAST(count(*) AS INTEGER) AS n_points
+FROM current GROUP BY ALL
 """)
 
 CURVE_SNAPSHOT_SQL = with_base("""
-SELECT c.series, c.curve_date, c.maturity_months, c.yield_pct FROM current c
+SELECT c.series, c.curve_date, c.maturity_months,
+       """ + label_sql("c.maturity_months") + """ AS label, c.yield_pct
+FROM current c
 JOIN (SELECT series, max(curve_date) AS d FROM current GROUP BY series) m
   ON c.series IS NOT DISTINCT FROM m.series AND c.curve_date = m.d
 """)
@@ -291,9 +307,6 @@ def render(statement: str, **params) -> str:
     return statement
 
 
-LABEL_OF_MONTHS = r"""CASE WHEN {m} >= 12 AND {m} % 12 = 0 THEN CAST(CAST({m} / 12 AS BIGINT) AS VARCHAR) || 'Y'
-     ELSE regexp_replace(CAST({m} AS VARCHAR), '\.0$', '') || 'M' END"""
-
 UNPIVOT_CURVE_SQL = r"""
 WITH b AS (SELECT date, series, _source_file, _file_modified_at,
                   COLUMNS('^t_[0-9]+(_[0-9]+)?_(mo|month|months|yr|year|years)$')
@@ -312,7 +325,7 @@ WHERE trim(yield_raw) <> ''
 """
 
 TYPED_LONG_SQL = with_base("""
-SELECT series, curve_date, maturity_months, """ + LABEL_OF_MONTHS.replace("{m}", "maturity_months") + """ AS maturity_label,
+SELECT series, curve_date, maturity_months, """ + label_sql("maturity_months") + """ AS maturity_label,
        yield_pct, _source_file, _file_modified_at, _ingested_at
 FROM long_rows
 """)
@@ -322,7 +335,7 @@ SELECT series, curve_date, maturity_months, yield_pct, _source_file, _file_modif
 """)
 
 SCD2_CURRENT_SQL = with_base("""
-SELECT series, curve_date, maturity_months, """ + LABEL_OF_MONTHS.replace("{m}", "maturity_months") + """ AS maturity_label,
+SELECT series, curve_date, maturity_months, """ + label_sql("maturity_months") + """ AS maturity_label,
        yield_pct, __START_AT, __END_AT
 FROM history WHERE __END_AT IS NULL
 """)
@@ -354,7 +367,7 @@ GROUP BY a._source_file, a.m, a.l, a.n
 """
 
 TENOR_LABEL_SQL = """
-SELECT months, """ + LABEL_OF_MONTHS.replace("{m}", "months") + """ AS label, CAST(count(*) AS INTEGER) AS columns FROM (
+SELECT months, """ + label_sql("months") + """ AS label, CAST(count(*) AS INTEGER) AS columns FROM (
   SELECT CAST(regexp_extract(column_name, '^t_([0-9]+)', 1)
               || CASE WHEN regexp_matches(column_name, '^t_[0-9]+_[0-9]+_')
                       THEN '.' || regexp_extract(column_name, '^t_[0-9]+_([0-9]+)_', 1) ELSE '' END AS DOUBLE)

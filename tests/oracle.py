@@ -34,6 +34,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return round(value, 9) + 0.0
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
