@@ -345,3 +345,27 @@ def point_in_time_lookup(
         "yield_pct",
         START,
     )
+
+
+def revision_lag_by_series(history: DataFrame, keys=KEY) -> DataFrame:
+    """Per series: how long revised curve points take to settle.
+
+    For every key with two or more versions, the lag is the time from its first
+    publication to its last revision. Per series: revised points, and the mean and
+    greatest lag in hours. Two aggregations, the first partially combined per key.
+    """
+    per_key = history.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.min(START).alias("_first"),
+        F.max(START).alias("_last"),
+    )
+    lag_hours = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(3_600_000_000)
+    return (
+        per_key.where(F.col("_versions") >= 2)
+        .groupBy(keys[0])
+        .agg(
+            F.count(F.lit(1)).alias("revised_points"),
+            F.avg(lag_hours).alias("mean_lag_hours"),
+            F.max(lag_hours).alias("max_lag_hours"),
+        )
+    )

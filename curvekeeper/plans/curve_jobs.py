@@ -333,3 +333,13 @@ def approx_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     to be sorted or gathered in one place.
     """
     return curves.change_quantiles(_current(spark, folder, TEN_YEAR))
+
+
+def curve_snapshot_cutoff(spark: SparkSession, folder: str, cutoff: date = EXAMPLE_CUTOFF) -> DataFrame:
+    """The newest curve of each series on or before ``cutoff``."""
+    return curves.curve_snapshot(_current(spark, folder), cutoff)
+
+
+def revision_lag_by_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per curve: revised points and the mean and greatest hours until they settled."""
+    return history.revision_lag_by_series(_history(spark, folder))

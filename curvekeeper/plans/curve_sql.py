@@ -376,3 +376,19 @@ SELECT months, """ + label_sql("months") + """ AS label, CAST(count(*) AS INTEGE
         WHERE regexp_full_match(column_name, 't_[0-9]+(_[0-9]+)?_(mo|month|months|yr|year|years)')))
 GROUP BY months
 """
+
+CURVE_SNAPSHOT_CUTOFF_SQL = with_base("""
+SELECT c.series, c.curve_date, c.maturity_months,
+       """ + label_sql("c.maturity_months") + """ AS label, c.yield_pct
+FROM current c
+JOIN (SELECT series, max(curve_date) AS d FROM current WHERE curve_date <= DATE '{cutoff}' GROUP BY series) m
+  ON c.series IS NOT DISTINCT FROM m.series AND c.curve_date = m.d
+""")
+
+REVISION_LAG_BY_SERIES_SQL = with_base("""
+SELECT series, count(*) AS revised_points,
+       avg(epoch_us(l - f) / 3600000000.0) AS mean_lag_hours, max(epoch_us(l - f) / 3600000000.0) AS max_lag_hours
+FROM (SELECT series, curve_date, maturity_months, min(__START_AT) AS f, max(__START_AT) AS l, count(*) AS v
+      FROM history GROUP BY ALL) WHERE v >= 2
+GROUP BY series
+""")

@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9) + 0.0
+        return float(f"{value:.10g}") + 0.0
     if isinstance(value, dict):
         return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
