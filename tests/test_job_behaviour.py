@@ -73,3 +73,15 @@ def test_gates_raise(spark, data_root):
         curve_jobs.health_gate(spark, os.path.join(data_root, "sf0.01"), today=date(2027, 1, 10))
     passed = curve_jobs.health_gate(spark, os.path.join(data_root, "sf0.01"), today=date(2026, 12, 30))
     assert {r["name"]: r["passed"] for r in passed.collect()} == {"not_empty": True, "unique_keys": True, "fresh_data": True}
+
+
+def test_run_report_parts_survive_a_missing_table(spark, data_root):
+    from curvekeeper.plans import runlog_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    parts = runlog_jobs.report_parts(spark, folder, current_path=os.path.join(folder, "no_such_table.parquet"))
+    status = parts["status"].collect()
+    assert len(status) == 1 and status[0]["overall_status"] in ("HEALTHY", "ATTENTION NEEDED")
+    assert parts["curves"].count() == 0
+    assert set(parts["rules"].columns) == {"dataset", "name", "failed_records", "verdict"}
+    assert parts["rows_written"].count() >= 0
