@@ -88,12 +88,12 @@ def current_values(obs: DataFrame, keys=KEY) -> DataFrame:
     )
 
 
-def values_known_at(obs: DataFrame, known_at: datetime, keys=KEY) -> DataFrame:
-    """Each key's value as it was known at ``known_at``: the winner among earlier files.
+def values_known_at(obs: DataFrame, instant: datetime, keys=KEY) -> DataFrame:
+    """Each key's value as it was known at ``instant``: the winner among earlier files.
 
     The time filter reaches the Parquet scan of bronze as a pushed filter.
     """
-    return current_values(obs.where(F.col(SEQUENCE) <= F.lit(known_at)), keys)
+    return current_values(obs.where(F.col(SEQUENCE) <= F.lit(instant)), keys)
 
 
 def sequence_winners(obs: DataFrame, keys=KEY, tracked=TRACKED) -> DataFrame:
@@ -182,7 +182,7 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END).isNull())
 
 
-def known_at(history: DataFrame, instant: Column | datetime) -> Column:
+def known_at(instant: Column | datetime) -> Column:
     """True for versions valid at ``instant``: ``start <= t`` and (no end or ``end > t``)."""
     t = instant if isinstance(instant, Column) else F.lit(instant)
     return (F.col(START) <= t) & (F.col(END).isNull() | (F.col(END) > t))
@@ -190,7 +190,7 @@ def known_at(history: DataFrame, instant: Column | datetime) -> Column:
 
 def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """Every key exactly as known at ``instant``; keys first known later are absent."""
-    return history.where(known_at(history, instant))
+    return history.where(known_at(instant))
 
 
 def history_diff(obs: DataFrame, t1: datetime, t2: datetime, keys=KEY) -> DataFrame:
@@ -335,7 +335,7 @@ def point_in_time_lookup(
     )
     matched = dated.join(h, ["series", "_date"]).where(
         (F.col("_req_months").isNull() | (F.col("_req_months") == F.col("maturity_months")))
-        & known_at(history, F.col("known_at"))
+        & known_at(F.col("known_at"))
     )
     return matched.select(
         "request_id",

@@ -12,12 +12,14 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curvekeeper.functions.parsing import strict_curve_date
-from curvekeeper.functions.tenors import maturity_columns, tenor_label_col
+from curvekeeper.functions.tenors import maturity_columns, tenor_label_col, tenor_months_col
 
 LINEAGE_COLUMNS = ["_source_file", "_file_modified_at", "_ingested_at"]
 SERIES = "series"
+CELLS = "cells"
 
 
 class NoMaturityColumns(ValueError):
@@ -85,8 +87,11 @@ def typed_long(
 
     Blank cells are dropped; a malformed date or number becomes NULL so that the rules,
     not a parse error, decide what happens to the row. The date is parsed once per wide
-    row, before the unpivot multiplies the rows.
+    row, before the unpivot multiplies the rows. Bronze in map form (a ``cells`` map of
+    header name to cell, as the file ingest writes it) is accepted as well.
     """
+    if CELLS in bronze.columns and isinstance(bronze.schema[CELLS].dataType, T.MapType):
+        return _typed_long_from_cells(bronze, keep, months)
     lineage = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
     tenors = tenor_columns(bronze, months)
     wide = _with_series(bronze).select(
@@ -113,3 +118,29 @@ def typed_long(
         F.col("yield_raw").try_cast("double").alias("yield_pct"),
         *lineage,
     )
+
+
+def _typed_long_from_cells(
+    bronze: DataFrame, keep: list[str] | None, months: tuple[float, ...] | None
+) -> DataFrame:
+    """Typed long rows from map-form bronze: each map entry whose name is a maturity."""
+    lineage = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
+    entries = _with_series(bronze).select(
+        SERIES,
+        strict_curve_date(F.col("date")).alias("curve_date"),
+        *lineage,
+        F.explode(CELLS).alias("column_name", "yield_raw"),
+    )
+    named = entries.withColumn("maturity_months", tenor_months_col(F.col("column_name")))
+    wanted = F.col("maturity_months").isNotNull()
+    if months is not None:
+        wanted = wanted & F.col("maturity_months").isin(list(months))
+    trimmed = named.where(wanted).withColumn("yield_raw", F.trim("yield_raw")).where(F.col("yield_raw") != "")
+    return trimmed.select(
+        SERIES,
+        "curve_date",
+        "maturity_months",
+        tenor_label_col(F.col("maturity_months")).alias("maturity_label"),
+        F.col("yield_raw").try_cast("double").alias("yield_pct"),
+        *lineage,
+    )
