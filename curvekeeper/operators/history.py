@@ -158,7 +158,9 @@ def scd2_history(obs: DataFrame, keys=KEY, tracked=TRACKED, segment: str = SEGME
         .alias("_next"),
     )
     previous = F.coalesce(F.col("_prev"), F.col("_carry"))
-    opened = stepped.join(linked, ["_key", "_seg"]).where(
+    # The per-segment table grows with the data, so it is never broadcast: a sort-merge
+    # join leaves the large side where the window already put it.
+    opened = stepped.join(linked.hint("merge"), ["_key", "_seg"]).where(
         previous.isNull() | ~previous.eqNullSafe(F.col("_state"))
     )
     closed = opened.withColumn(END, F.coalesce(F.lead(SEQUENCE).over(in_segment), F.col("_next")))
