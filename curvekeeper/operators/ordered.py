@@ -17,9 +17,11 @@ def max_of_earlier(df: DataFrame, order_col: str, value_col: str, out_col: str,
     2. inside each range, a window gives the maximum over strictly earlier rows;
     3. the maximum of all earlier ranges comes from a table with one row per range.
     """
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id())
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a
+    # small input; merged ranges stay contiguous and in order, so the ids still rise
+    # with the order column.
+    repartitioned = df.repartitionByRange(ranges, order_col) if ranges else df.repartitionByRange(order_col)
+    ordered = repartitioned.withColumn("_range", F.spark_partition_id())
     order_key = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") else F.col(order_col)
     within = ordered.withColumn(
         "_within",
