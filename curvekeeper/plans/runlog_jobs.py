@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvekeeper.operators import runlog
-from curvekeeper.sources.tables import read_table, table_exists, table_path
+from curvekeeper.operators import curves, runlog
+from curvekeeper.sources.tables import read_if_exists, read_table, table_exists, table_path
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +96,6 @@ def report_parts(spark: SparkSession, folder: str, current_path: str | None = No
     30 days older). A current table that does not exist yields empty curves, so the
     report also runs after a failed refresh.
     """
-    from curvekeeper.operators import curves
-    from curvekeeper.sources.tables import read_if_exists
-
     events = _events(spark, folder)
     current_schema = (
         "series string, curve_date date, maturity_months double, yield_pct double"
