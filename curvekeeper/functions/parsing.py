@@ -82,11 +82,6 @@ def valid_json_or_null(details: Column) -> Column:
     return F.when(F.try_parse_json(details).isNotNull(), details)
 
 
-def json_path(details: Column, path: str) -> Column:
-    """A JSON path of a payload already passed through :func:`valid_json_or_null`."""
-    return F.get_json_object(details, path)
-
-
 def is_json_object(details: Column) -> Column:
     """True when the text is one complete, valid JSON object."""
     parsed = F.try_parse_json(details)

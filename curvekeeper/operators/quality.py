@@ -36,11 +36,14 @@ class RuleViolation(RuntimeError):
         self.counts = counts
 
 
+# Yields in percent that can be real; anything else is a misplaced decimal point or junk.
+YIELD_RANGE = (-2, 25)
+
 # Row rules on the long dataset.
 LONG_RULES = (
     Rule("valid_curve_date", "curve_date IS NOT NULL", FAIL),
     Rule("known_maturity", "maturity_months IS NOT NULL", FAIL),
-    Rule("yield_in_range", "yield_pct BETWEEN -2 AND 25", DROP),
+    Rule("yield_in_range", "yield_pct BETWEEN {} AND {}".format(*YIELD_RANGE), DROP),
 )
 
 # Row rule on the daily curve table.
@@ -100,8 +103,3 @@ def check_fail_rules(metrics: list[dict]) -> None:
 def collect_metrics(metrics: DataFrame) -> list[dict]:
     """Collect rule-metrics rows; there is one row per rule, so this is always tiny."""
     return [r.asDict() for r in metrics.collect()]
-
-
-def flag_rows(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Keep every row and add one boolean column per rule, named after the rule."""
-    return df.select("*", *[r.holds().alias(r.name) for r in rules])

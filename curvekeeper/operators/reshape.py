@@ -40,7 +40,7 @@ def tenor_columns(bronze: DataFrame, months: tuple[float, ...] | None = None) ->
     return found
 
 
-def _with_series(bronze: DataFrame) -> DataFrame:
+def with_series(bronze: DataFrame) -> DataFrame:
     if SERIES in bronze.columns:
         return bronze
     return bronze.withColumn(SERIES, F.lit(None).cast("string"))
@@ -55,7 +55,7 @@ def unpivot_curve(
     ``column_name``, ``maturity_months`` and ``yield_raw`` (the cell unchanged).
     """
     tenors = tenor_columns(bronze, months)
-    bronze = _with_series(bronze)
+    bronze = with_series(bronze)
     keep = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
     ids = ["date", SERIES, *keep]
     names = [c for c, _ in tenors]
@@ -94,7 +94,7 @@ def typed_long(
         return _typed_long_from_cells(bronze, keep, months)
     lineage = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
     tenors = tenor_columns(bronze, months)
-    wide = _with_series(bronze).select(
+    wide = with_series(bronze).select(
         SERIES,
         strict_curve_date(F.col("date")).alias("curve_date"),
         *lineage,
@@ -125,7 +125,7 @@ def _typed_long_from_cells(
 ) -> DataFrame:
     """Typed long rows from map-form bronze: each map entry whose name is a maturity."""
     lineage = [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
-    entries = _with_series(bronze).select(
+    entries = with_series(bronze).select(
         SERIES,
         strict_curve_date(F.col("date")).alias("curve_date"),
         *lineage,

@@ -30,7 +30,6 @@ EXAMPLE_T1 = datetime(2025, 1, 1, tzinfo=UTC)
 EXAMPLE_T2 = datetime(2026, 1, 1, tzinfo=UTC)
 
 
-KEY_MONTHS = tuple(m for m, _ in curves.KEY_TENORS)
 TEN_YEAR = (120.0,)
 
 
@@ -114,7 +113,7 @@ def expect_fail(spark: SparkSession, folder: str) -> DataFrame:
 
 def expect_warn(spark: SparkSession, folder: str) -> DataFrame:
     """Daily curve rows lacking the 10y or 2y yield, counted; no row is removed."""
-    daily = curves.key_tenor_pivot(_current(spark, folder, KEY_MONTHS))
+    daily = curves.key_yields(read_bronze(spark, folder))
     return quality.rule_metrics(daily, quality.GOLD_RULES, "curve_daily").select(
         "dataset", "name", "passed_records", "failed_records"
     )
@@ -214,31 +213,31 @@ def pit_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_tenor_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return curves.key_tenor_pivot(_current(spark, folder, KEY_MONTHS))
+    return curves.key_yields(read_bronze(spark, folder))
 
 
 def curve_spreads(spark: SparkSession, folder: str) -> DataFrame:
-    daily = curves.curve_spreads(curves.key_tenor_pivot(_current(spark, folder, KEY_MONTHS)))
+    daily = curves.curve_spreads(curves.key_yields(read_bronze(spark, folder)))
     return daily.select("series", "curve_date", "spread_10y_2y", "spread_10y_3m")
 
 
 def curve_shape(spark: SparkSession, folder: str) -> DataFrame:
-    daily = curves.curve_shape(curves.key_tenor_pivot(_current(spark, folder, KEY_MONTHS)))
+    daily = curves.curve_shape(curves.key_yields(read_bronze(spark, folder)))
     return daily.select("series", "curve_date", "spread_10y_2y", "curve_shape")
 
 
 def daily_change(spark: SparkSession, folder: str) -> DataFrame:
-    daily = curves.daily_change(curves.key_tenor_pivot(_current(spark, folder, KEY_MONTHS)))
+    daily = curves.daily_change(curves.key_yields(read_bronze(spark, folder)))
     return daily.select("series", "curve_date", "prev_curve_date", "y_10y", "change_1d_10y")
 
 
 def inverted_days(spark: SparkSession, folder: str) -> DataFrame:
     """On which days was each curve inverted, using the latest revision of every yield."""
-    return curves.inverted_days(_current(spark, folder, KEY_MONTHS))
+    return curves.inverted_days(curves.key_yields(read_bronze(spark, folder)))
 
 
 def inversion_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return curves.inversion_episodes(_current(spark, folder, KEY_MONTHS))
+    return curves.inversion_episodes(curves.key_yields(read_bronze(spark, folder)))
 
 
 def curve_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,8 +256,7 @@ def as_of_curve_metrics(
     spark: SparkSession, folder: str, known_at: datetime = EXAMPLE_KNOWN_AT
 ) -> DataFrame:
     """Daily spreads and shapes as they would have been computed at ``known_at``."""
-    known = history.values_known_at(_observations(spark, folder, KEY_MONTHS), known_at)
-    daily = curves.curve_shape(curves.key_tenor_pivot(known))
+    daily = curves.curve_shape(curves.key_yields(read_bronze(spark, folder), known_at))
     return daily.select("series", "curve_date", "y_2y", "y_10y", "spread_10y_2y", "curve_shape")
 
 
@@ -267,7 +265,7 @@ def curve_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
     The warning count goes to the job's log; rows lacking a leg are kept.
     """
-    gold = curves.curve_daily_metrics(_current(spark, folder, KEY_MONTHS))
+    gold = curves.curve_daily_metrics(curves.key_yields(read_bronze(spark, folder)))
     path = new_workspace(spark, "gold")
     replace_table(gold, path, cluster_by=["curve_date", "series"])
     stored = spark.read.parquet(path)
