@@ -22,8 +22,11 @@ FIRST_LINE_LIMIT = 80
 
 
 def file_text(content: Column) -> Column:
-    """File bytes decoded as UTF-8, leading byte-order marks removed."""
-    return strip_byte_order_marks(F.decode(content, "UTF-8"))
+    """File bytes read as UTF-8, leading byte-order marks removed.
+
+    Bytes that are not UTF-8 become replacement characters, so one damaged file stops no load.
+    """
+    return strip_byte_order_marks(F.make_valid_utf8(content.cast("string")))
 
 
 def _first_line(text: Column) -> Column:
@@ -103,9 +106,24 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 
 def bound_cells(lines: DataFrame) -> Column:
-    """Map of each header name to the line's cell at the same position (no surplus)."""
-    width = F.least(F.size("columns"), F.size("cells"))
-    return F.map_from_arrays(F.slice("columns", 1, width), F.slice("cells", 1, width))
+    """Map of every header name to the line's cell below it, NULL where the line is too short.
+
+    If two headers have the same normalised name, the first one's cell is taken.
+    """
+    names = F.array_distinct("columns")
+    return F.map_from_arrays(
+        names, F.transform(names, lambda name: F.get("cells", F.array_position("columns", name).cast("int") - 1))
+    )
+
+
+def unbound_cells() -> Column:
+    """Cells that :func:`bound_cells` has no place for, in order: those beyond the header and those
+    under a repeated header name."""
+
+    def has_place(i: Column) -> Column:
+        return F.coalesce(F.array_position("columns", F.get("columns", i)) == i + 1, F.lit(False))
+
+    return F.filter("cells", lambda cell, i: ~has_place(i))
 
 
 def cell_named(lines: DataFrame, name: str) -> Column:
@@ -130,7 +148,7 @@ def maturity_names(columns: Column) -> Column:
 
 
 def bronze_rows(lines: DataFrame) -> DataFrame:
-    """Bronze rows in map form: lineage, date, series, cells map and has_rescued.
+    """Bronze rows in map form: lineage, date, series, cells map, has_rescued and rescued_cells.
 
     The map holds every normalised header except date and series; an empty cell is
     NULL, other text is kept verbatim. Because the map's schema never changes, a new
@@ -144,4 +162,5 @@ def bronze_rows(lines: DataFrame) -> DataFrame:
         cell_named(lines, "series").alias("series"),
         F.transform_values(cells, lambda k, v: F.when(v != "", v)).alias("cells"),
         (F.size("cells") > F.size("columns")).alias("has_rescued"),
+        unbound_cells().alias("rescued_cells"),
     )

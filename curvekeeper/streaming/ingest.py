@@ -25,6 +25,8 @@ from curvekeeper.sources import landed
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A backlog is loaded in batches of this many files, so that no batch grows with it.
+FILES_PER_BATCH = 10_000
 # Files never expire from the stream's memory, so a backdated file still loads.
 MAX_FILE_AGE = "36500d"
 
@@ -36,6 +38,7 @@ def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .load(landing_dir)
     )
     return files.select(
@@ -115,15 +118,3 @@ def ingest_available(
 def read_bronze_map(spark: SparkSession, bronze_path: str) -> DataFrame:
     """The bronze table in map form, without the batch folder column."""
     return spark.read.parquet(bronze_path).drop("batch")
-
-
-def wide_bronze(bronze_map: DataFrame, columns: list[str]) -> DataFrame:
-    """The wide view of map-form bronze: one string column per name in ``columns``."""
-    return bronze_map.select(
-        "date",
-        "series",
-        *[F.col("cells")[c].alias(c) for c in columns],
-        "_source_file",
-        "_file_modified_at",
-        "_ingested_at",
-    )
