@@ -111,7 +111,7 @@ def train_quality_model(
     examples = (
         docs.where(F.length(text) > 0)
         .select(docs[id_col].alias("label_id"), F.substring(text, place.cast("int") + 1, F.lit(example_chars)).alias("text"))
-        .join(chosen, "label_id")
+        .join(F.broadcast(chosen), "label_id")  # at most about per_class ids of each class
         .select("label", "text")
     )
     rows = sorted((row["label"], row["text"]) for row in examples.collect())
