@@ -33,6 +33,11 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def run_log_path(spark: SparkSession) -> str:
+    """The run log that checks append to when they are not part of a refresh."""
+    return os.path.join(shared_root(spark), "curvekeeper", "run_log")
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared root."""
     return os.path.join(shared_root(spark), "curvekeeper", f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ function of the observations, so it does not depend on arrival order or exact re
 3. a version ends where the next one opens (half-open interval ``[start, end)``).
 
 Steps 2 and 3 are window passes over (key, time segment), stitched across segment
-borders by small per-segment tables (see :func:`scd2_history`).
+borders by small per-segment tables (see :func:`stitched`).
 Views that only need "the value known at time t" skip the window altogether and take
 the winning observation per key with an aggregation.
 """
@@ -22,9 +22,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvekeeper.functions.parsing import strict_curve_date
 from curvekeeper.functions.tenors import tenor_label_col
-from curvekeeper.operators.quality import LONG_RULES, keep_passing
-from curvekeeper.operators.reshape import typed_long
+from curvekeeper.operators.quality import LONG_RULES, YIELD_RANGE, keep_passing
+from curvekeeper.operators.reshape import CELLS, tenor_columns, typed_long, with_series
+from curvekeeper.sources.tables import stored
 
 KEY = ("series", "curve_date", "maturity_months")
 SEQUENCE = "_file_modified_at"
@@ -41,6 +43,19 @@ def observations(bronze: DataFrame, months: tuple[float, ...] | None = None) ->
     return keep_passing(typed_long(bronze, months=months), LONG_RULES)
 
 
+def newest_yield(columns: list[str]) -> Column:
+    """Of a group of wide rows, the newest passing yield among the cells of ``columns``.
+
+    They hold one maturity; ties go to the greatest source file, then yield. For a group of rows of
+    one file time it is the winner at that time.
+    """
+    yields = [F.trim(name).try_cast("double") for name in columns]
+    newest = [
+        F.max(F.when(y.between(*YIELD_RANGE), F.struct(SEQUENCE, SOURCE, y.alias("yield_pct")))) for y in yields
+    ]
+    return (F.greatest(*newest) if len(newest) > 1 else newest[0])["yield_pct"]
+
+
 def _winner(columns: list[str]) -> Column:
     return F.max(F.struct(*columns))
 
@@ -114,35 +129,90 @@ def scd2_history(obs: DataFrame, keys=KEY, tracked=TRACKED, segment: str = SEGME
 
     Only the ``tracked`` columns open versions: A, A gives one version, A, B, A three.
 
-    The window pass runs per (key, time segment) rather than per key, so a curve point
-    delivered an enormous number of times still spreads over many tasks. What it cannot
-    see across a segment border comes from a small per-segment table (first, last and
-    first changing winner of each segment), whose rows per key the calendar bounds:
+    The window passes run per (key, time segment) rather than per key, so a curve point
+    delivered an enormous number of times still spreads over many tasks. The first pass keeps
+    each segment's first winner and those that differ from the winner before them;
+    :func:`stitched` then looks across the segments.
+    """
+    winners = sequence_winners(obs, keys, tracked).select(
+        *keys, SEQUENCE, F.date_trunc(segment, F.col(SEQUENCE)).alias("_seg"), F.struct(*tracked).alias("_state")
+    )
+    in_segment = Window.partitionBy(*keys, "_seg").orderBy(SEQUENCE)
+    compared = winners.withColumn("_prev", F.lag("_state").over(in_segment))
+    return stitched(compared.where(~F.col("_prev").eqNullSafe(F.col("_state"))), keys, tracked)
+
 
-    * a segment's first winner is compared with the last winner of the key's previous
-      segment;
-    * a segment's last version ends where the first version of a later segment opens.
+def bronze_history(
+    bronze: DataFrame, segment: str = SEGMENT, only_months: tuple[float, ...] | None = None
+) -> DataFrame:
+    """The same history as :func:`scd2_history` over the bronze table's observations.
 
-    The per-segment table is aggregated from the window's own output, which is already
-    partitioned by (key, segment), and joins back without moving the large side again.
+    A wide row holds all maturities of a curve and day, so each is compared with its last value
+    while the rows are still wide; only cells that changed become rows of their own. Bronze in map
+    form is read cell by cell instead. With ``only_months``, other maturities are not read.
+    """
+    columns = [] if CELLS in bronze.columns else tenor_columns(bronze, only_months)
+    if not columns:
+        return scd2_history(observations(bronze, only_months), segment=segment)
+    months = sorted({found for _, found in columns})
+    names = [f"_y{i}" for i in range(len(months))]
+    per_time = (
+        with_series(bronze)
+        .groupBy("series", strict_curve_date(F.col("date")).alias("curve_date"), SEQUENCE)
+        .agg(*[newest_yield([c for c, found in columns if found == m]).alias(n) for m, n in zip(months, names)])
+        .withColumn("_seg", F.date_trunc(segment, F.col(SEQUENCE)))
+    )
+    earlier = (
+        Window.partitionBy("series", "curve_date", "_seg")
+        .orderBy(SEQUENCE)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    compared = per_time.select(
+        "*", *[F.last(name, ignorenulls=True).over(earlier).alias(f"{name}_prev") for name in names]
+    )
+    cells = F.array(
+        *[
+            F.struct(F.lit(m).alias("months"), F.col(n).alias("now"), F.col(f"{n}_prev").alias("before"))
+            for m, n in zip(months, names)
+        ]
+    )
+    changed = F.filter(cells, lambda c: c["now"].isNotNull() & ~c["now"].eqNullSafe(c["before"]))
+    steps = compared.select("series", "curve_date", SEQUENCE, "_seg", F.inline(changed)).select(
+        "series",
+        "curve_date",
+        F.col("months").alias("maturity_months"),
+        SEQUENCE,
+        "_seg",
+        F.struct(F.col("now").alias("yield_pct")).alias("_state"),
+        F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("yield_pct"))).alias("_prev"),
+    )
+    return stitched(steps, KEY, TRACKED)
+
+
+def stitched(steps: DataFrame, keys, tracked) -> DataFrame:
+    """Versions from the steps of each (key, time segment).
+
+    ``steps`` has the keys, the sequence, the segment ``_seg``, the tracked values ``_state`` and
+    those before them in the segment, ``_prev`` (NULL for a segment's first). They are few beside
+    the observations and are stored, so that the observations are read once. What a segment cannot
+    see across its borders comes from a per-segment table (first, last and first changing step of
+    each segment), whose rows per key the calendar bounds:
+
+    * a segment's first step is compared with the last one of the key's previous segment;
+    * a segment's last version ends where the first version of a later segment opens.
     """
     # Floating-point key columns travel as their exact text, so the key needs no NaN
     # normalisation and every step below shares one partitioning by (key, segment).
-    double_keys = {f.name for f in obs.schema.fields if f.name in keys and f.dataType.typeName() == "double"}
+    double_keys = {f.name for f in steps.schema.fields if f.name in keys and f.dataType.typeName() == "double"}
     key_parts = [F.col(k).cast("string").alias(k) if k in double_keys else F.col(k) for k in keys]
-    winners = sequence_winners(obs, keys, tracked).select(
-        F.struct(*key_parts).alias("_key"),
-        F.date_trunc(segment, F.col(SEQUENCE)).alias("_seg"),
-        SEQUENCE,
-        F.struct(*tracked).alias("_state"),
+    stepped = stored(
+        steps.select(F.struct(*key_parts).alias("_key"), "_seg", SEQUENCE, "_state", "_prev"), "history-steps"
     )
     in_segment = Window.partitionBy("_key", "_seg").orderBy(SEQUENCE)
-    stepped = winners.withColumn("_prev", F.lag("_state").over(in_segment))
-    changed = F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_state"))
     segments = stepped.groupBy("_key", "_seg").agg(
         F.min(F.struct(SEQUENCE, "_state")).alias("_first"),
         F.max(F.struct(SEQUENCE, "_state")).alias("_last"),
-        F.min(F.when(changed, F.col(SEQUENCE))).alias("_change"),
+        F.min(F.when(F.col("_prev").isNotNull(), F.col(SEQUENCE))).alias("_change"),
     )
     by_segment = Window.partitionBy("_key").orderBy("_seg")
     carried = segments.withColumn("_carry", F.lag("_last._state").over(by_segment))

@@ -93,9 +93,14 @@ def keep_passing(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return df.where(condition)
 
 
+def fired_rules(metrics: list[dict]) -> list[str]:
+    """Names of the fail rules that have failures in collected metrics rows."""
+    return [m["name"] for m in metrics if m["action"] == FAIL and (m["failed_records"] or 0) > 0]
+
+
 def check_fail_rules(metrics: list[dict]) -> None:
     """Raise :class:`RuleViolation` if a fail rule has failures in collected metrics rows."""
-    failed = [m["name"] for m in metrics if m["action"] == FAIL and (m["failed_records"] or 0) > 0]
+    failed = fired_rules(metrics)
     if failed:
         raise RuleViolation(failed, metrics)
 

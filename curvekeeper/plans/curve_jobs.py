@@ -14,11 +14,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvekeeper.config import new_workspace
+from curvekeeper.config import new_workspace, run_log_path
 from curvekeeper.functions.tenors import tenor_label_col
-from curvekeeper.operators import curves, health, history, quality, reshape
+from curvekeeper.operators import curves, health, history, quality, reshape, signals
+from curvekeeper.plans.runlog_writer import log_check
 from curvekeeper.sources.sinks import replace_table
-from curvekeeper.sources.tables import read_bronze, read_table
+from curvekeeper.sources.tables import read_bronze, read_table, stored
 
 UTC = timezone.utc
 LOG = logging.getLogger("curvekeeper")
@@ -43,7 +44,7 @@ def _current(spark: SparkSession, folder: str, months: tuple[float, ...] | None
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.scd2_history(_observations(spark, folder))
+    return history.bronze_history(read_bronze(spark, folder))
 
 
 # ---------------------------------------------------------------- reshaping
@@ -90,8 +91,12 @@ def tenor_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expect_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Long rows that pass the range rule; failing rows are removed."""
-    return _observations(spark, folder).select(
+    """Long rows that pass the range rule; failing rows are removed and counted in the run log."""
+    long_rows = reshape.typed_long(read_bronze(spark, folder))
+    rules = tuple(r for r in quality.LONG_RULES if r.action == quality.DROP)
+    counts = quality.collect_metrics(quality.rule_metrics(long_rows, rules, "quotes_long"))
+    log_check(spark, run_log_path(spark), "quotes_long", counts)
+    return quality.keep_passing(long_rows, rules).select(
         "series", "curve_date", "maturity_months", "yield_pct", "_source_file", "_file_modified_at"
     )
 
@@ -103,12 +108,16 @@ def expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expect_fail(spark: SparkSession, folder: str) -> DataFrame:
-    """Fail-rule counts; raises :class:`RuleViolation` naming the rules that fired."""
+    """Fail-rule counts, also logged; raises :class:`RuleViolation` naming the rules that fired."""
     long_rows = reshape.typed_long(read_bronze(spark, folder))
     rules = tuple(r for r in quality.LONG_RULES if r.action == quality.FAIL)
-    metrics = quality.rule_metrics(long_rows, rules, "quotes_long")
-    quality.check_fail_rules(quality.collect_metrics(metrics))
-    return metrics.select("name", "passed_records", "failed_records")
+    counts = quality.collect_metrics(quality.rule_metrics(long_rows, rules, "quotes_long"))
+    log_check(spark, run_log_path(spark), "quotes_long", counts, passed=not quality.fired_rules(counts))
+    quality.check_fail_rules(counts)
+    return spark.createDataFrame(
+        [(c["name"], c["passed_records"], c["failed_records"]) for c in counts],
+        "name string, passed_records bigint, failed_records bigint",
+    )
 
 
 def expect_warn(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +157,12 @@ def rejected_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The full revision history, one row per version."""
-    return _history(spark, folder).drop("maturity_label")
+    """The full revision history, one row per version, written clustered by date and maturity."""
+    path = new_workspace(spark, "history")
+    replace_table(
+        _history(spark, folder).drop("maturity_label"), path, cluster_by=["curve_date", "maturity_months", "series"]
+    )
+    return spark.read.parquet(path)
 
 
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +207,7 @@ def approx_revised_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def idempotent_history(bronze: DataFrame) -> DataFrame:
     """History over bronze as given; redelivered identical rows open no version."""
-    return history.scd2_history(history.observations(bronze)).drop("maturity_label")
+    return history.bronze_history(bronze).drop("maturity_label")
 
 
 def pit_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,11 +326,16 @@ def maturity_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def health_gate(
     spark: SparkSession, folder: str, today: date | None = None, max_age_days: int = 7
 ) -> DataFrame:
-    """Check the table-level rules on current; raise if any fails, else one row per rule."""
+    """Check and log the table-level rules on current; raise if any fails, else one row per rule."""
     summary = health.table_health(_current(spark, folder), today)
     rules = quality.health_rules(max_age_days)
     row = summary.select(*[r.holds().alias(r.name) for r in rules]).collect()[0].asDict()
     failed = [name for name, ok in row.items() if not ok]
+    outcomes = [
+        {"name": name, "dataset": "current_health", "passed_records": int(ok), "failed_records": int(not ok)}
+        for name, ok in row.items()
+    ]
+    log_check(spark, run_log_path(spark), "current_health", outcomes, passed=not failed)
     if failed:
         raise quality.RuleViolation(failed, [row])
     return spark.createDataFrame([(name, bool(ok)) for name, ok in row.items()], "name string, passed boolean")
@@ -341,3 +359,23 @@ def curve_snapshot_cutoff(spark: SparkSession, folder: str, cutoff: date = EXAMP
 def revision_lag_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per curve: revised points and the mean and greatest hours until they settled."""
     return history.revision_lag_by_series(_history(spark, folder))
+
+
+# ---------------------------------------------------------------- signals
+
+
+def first_print_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each curve day's inversion signal as first published, beside today's revised one."""
+    legs = (signals.TWO_YEARS, signals.TEN_YEARS)
+    versions = history.bronze_history(read_bronze(spark, folder), only_months=legs)
+    return signals.first_print_signals(stored(versions, "two-and-ten-year-history"))
+
+
+def recession_signal_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean 10y-3m spread per curve and the months running that it has been negative."""
+    return signals.recession_months(curves.key_yields(read_bronze(spark, folder)))
+
+
+def suspect_spikes(spark: SparkSession, folder: str, min_jump: float = 1.0) -> DataFrame:
+    """Current yields that leap away from both neighbouring days, written to a quarantine table."""
+    return stored(signals.suspect_spikes(_current(spark, folder), min_jump), "suspect-yields")

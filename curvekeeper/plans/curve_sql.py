@@ -392,3 +392,64 @@ FROM (SELECT series, curve_date, maturity_months, min(__START_AT) AS f, max(__ST
       FROM history GROUP BY ALL) WHERE v >= 2
 GROUP BY series
 """)
+
+FIRST_PRINT_SIGNALS_SQL = with_base("""
+, known AS (
+  SELECT series, curve_date, greatest(min(__START_AT) FILTER (WHERE maturity_months = 24),
+                                      min(__START_AT) FILTER (WHERE maturity_months = 120)) AS known_at
+  FROM history WHERE maturity_months IN (24, 120) GROUP BY ALL HAVING count(DISTINCT maturity_months) = 2
+),
+legs AS (
+  SELECT k.*, h.maturity_months AS m, h.yield_pct AS y, __END_AT IS NULL AS is_open,
+         __START_AT <= known_at AND (__END_AT IS NULL OR __END_AT > known_at) AS is_first
+  FROM known k JOIN history h
+    ON h.series IS NOT DISTINCT FROM k.series AND h.curve_date IS NOT DISTINCT FROM k.curve_date
+),
+both_spreads AS (
+  SELECT series, curve_date, known_at,
+         round(max(y) FILTER (WHERE is_first AND m = 120) - max(y) FILTER (WHERE is_first AND m = 24), 4) AS f,
+         round(max(y) FILTER (WHERE is_open AND m = 120) - max(y) FILTER (WHERE is_open AND m = 24), 4) AS c
+  FROM legs GROUP BY ALL
+),
+shapes AS (
+  SELECT *, CASE WHEN f < 0 THEN 'inverted' WHEN f < 0.10 THEN 'flat' ELSE 'normal' END AS first_shape,
+         CASE WHEN c < 0 THEN 'inverted' WHEN c < 0.10 THEN 'flat' ELSE 'normal' END AS current_shape
+  FROM both_spreads
+)
+SELECT series, curve_date, known_at, f AS first_spread, c AS current_spread, first_shape, current_shape,
+       first_shape <> current_shape AS flipped
+FROM shapes
+""")
+
+RECESSION_SIGNAL_MONTHLY_SQL = with_base("""
+, monthly AS (
+  SELECT series, CAST(date_trunc('month', curve_date) AS DATE) AS month, count(*) AS days,
+         avg(y_10y - y_3m) AS mean_spread
+  FROM daily WHERE curve_date IS NOT NULL AND y_10y IS NOT NULL AND y_3m IS NOT NULL GROUP BY 1, 2
+),
+breaks AS (
+  SELECT a.series, a.month, max(b.month) AS last_break
+  FROM monthly a JOIN (
+    SELECT series, month FROM monthly WHERE round(mean_spread, 6) >= 0
+    UNION ALL
+    SELECT series, CAST(month - INTERVAL 1 MONTH AS DATE) FROM monthly m
+    WHERE NOT EXISTS (SELECT 1 FROM monthly p WHERE p.series IS NOT DISTINCT FROM m.series
+                      AND p.month = m.month - INTERVAL 1 MONTH)
+  ) b ON a.series IS NOT DISTINCT FROM b.series AND b.month <= a.month
+  GROUP BY ALL
+)
+SELECT m.series, m.month, m.days, m.mean_spread, date_diff('month', last_break, m.month) AS months_inverted
+FROM monthly m JOIN breaks b ON m.series IS NOT DISTINCT FROM b.series AND m.month = b.month
+""")
+
+SUSPECT_SPIKES_SQL = with_base("""
+, beside AS (
+  SELECT series, curve_date, maturity_months, yield_pct,
+         lag(yield_pct) OVER w AS p, lead(yield_pct) OVER w AS n, _source_file
+  FROM current WHERE curve_date IS NOT NULL
+  WINDOW w AS (PARTITION BY series, maturity_months ORDER BY curve_date)
+)
+SELECT * FROM beside
+WHERE (round(yield_pct - p, 4) >= 1 AND round(yield_pct - n, 4) >= 1)
+   OR (round(p - yield_pct, 4) >= 1 AND round(n - yield_pct, 4) >= 1)
+""")

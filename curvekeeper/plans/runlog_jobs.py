@@ -53,6 +53,10 @@ def rule_failure_trend(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.rule_failure_trend(_events(spark, folder))
 
 
+def failed_update_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.failed_update_causes(_events(spark, folder))
+
+
 def malformed_event_details(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.malformed_event_details(_events(spark, folder))
 

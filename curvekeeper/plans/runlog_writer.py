@@ -102,3 +102,12 @@ class RunLog:
             frame = self.spark.createDataFrame(self._events, EVENT_SCHEMA)
             append_table(frame.coalesce(1), self.path)
             self._events = []
+
+
+def log_check(spark: SparkSession, path: str, flow_name: str, outcomes: list[dict], passed: bool = True) -> None:
+    """Log the rule counts of a check that runs by itself as an update of its own."""
+    log = RunLog(spark, path, "curves_checks")
+    log.start()
+    log.flow(flow_name, expectations=outcomes, status="COMPLETED" if passed else "FAILED")
+    log.state("COMPLETED" if passed else "FAILED")
+    log.flush()
