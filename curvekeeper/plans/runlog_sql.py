@@ -118,3 +118,31 @@ SELECT id, event_type, timestamp, origin.update_id AS update_id, origin.flow_nam
 FROM (SELECT *, row_number() OVER (PARTITION BY id) AS rn FROM run_events)
 WHERE rn = 1 AND NOT (CASE WHEN json_valid(details) THEN json_type(details) = 'OBJECT' ELSE false END)
 """
+
+FAILED_UPDATE_CAUSES_SQL = EVENTS_CTE + """
+, outcomes AS (
+  SELECT update_id, max(struct_pack(t := timestamp, s := state)) AS o
+  FROM progress WHERE update_id IS NOT NULL AND state IS NOT NULL GROUP BY 1
+),
+updates AS (
+  SELECT e.update_id, min(pipeline_name) AS pipeline_name, any_value(o.o.t) AS t, any_value(o.o.s) AS s
+  FROM ev e JOIN outcomes o ON o.update_id = e.update_id GROUP BY 1
+),
+broken AS (
+  SELECT update_id, list_sort(list(DISTINCT r.name)) AS names
+  FROM (SELECT update_id, unnest(from_json(json_extract(d, '$.flow_progress.data_quality.expectations'),
+               '[{"name":"VARCHAR","failed_records":"BIGINT"}]')) AS r FROM ev)
+  WHERE r.failed_records > 0 AND r.name IS NOT NULL GROUP BY 1
+),
+failed_flows AS (
+  SELECT update_id, arg_max(coalesce(flow_name, ''), (timestamp, coalesce(flow_name, ''))) AS flow_name
+  FROM ev WHERE event_type = 'flow_progress' AND json_extract_string(d, '$.flow_progress.status') = 'FAILED'
+  GROUP BY 1
+)
+SELECT u.update_id, u.pipeline_name, u.t AS failed_at, nullif(f.flow_name, '') AS failed_flow,
+       coalesce(b.names, []) AS violated_rules,
+       (SELECT min(c.t) FROM updates c
+        WHERE c.s = 'COMPLETED' AND c.pipeline_name = u.pipeline_name AND c.t > u.t) AS recovered_at
+FROM updates u LEFT JOIN broken b ON b.update_id = u.update_id LEFT JOIN failed_flows f ON f.update_id = u.update_id
+WHERE u.s = 'FAILED'
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from datetime import date
@@ -9,9 +10,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from curvekeeper.config import run_log_path
 from curvekeeper.operators import history
 from curvekeeper.operators.quality import RuleViolation
-from curvekeeper.plans import curve_jobs, pipeline_jobs
+from curvekeeper.plans import curve_jobs, file_jobs, pipeline_jobs
 from curvekeeper.plans import curve_sql as sql
 from curvekeeper.sources.tables import read_bronze
 from tests.oracle import duckdb_rows, spark_rows
@@ -85,3 +87,16 @@ def test_run_report_parts_survive_a_missing_table(spark, data_root):
     assert parts["curves"].count() == 0
     assert set(parts["rules"].columns) == {"dataset", "name", "failed_records", "verdict"}
     assert parts["rows_written"].count() >= 0
+
+
+def test_single_checks_write_their_counts_to_the_run_log(spark, small_folder):
+    kept = curve_jobs.expect_drop(spark, small_folder).count()
+    verdicts = file_jobs.file_header_gate(spark, small_folder)
+    events = spark.read.parquet(run_log_path(spark))
+    counts = {
+        rule["name"]: rule
+        for event in events.where("event_type = 'flow_progress'").collect()
+        for rule in json.loads(event["details"])["flow_progress"]["data_quality"]["expectations"]
+    }
+    assert counts["yield_in_range"]["passed_records"] == kept
+    assert counts["csv_header"]["failed_records"] == verdicts.where("not accepted").count()

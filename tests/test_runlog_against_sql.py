@@ -22,6 +22,7 @@ CASES = {
     "update_timeline": (jobs.update_timeline, sql.UPDATE_TIMELINE_SQL),
     "rule_failure_trend": (jobs.rule_failure_trend, sql.RULE_FAILURE_TREND_SQL),
     "malformed_event_details": (jobs.malformed_event_details, sql.MALFORMED_EVENT_DETAILS_SQL),
+    "failed_update_causes": (jobs.failed_update_causes, sql.FAILED_UPDATE_CAUSES_SQL),
 }
 
 
