@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvekeeper.operators import curves, runlog
-from curvekeeper.sources.tables import read_if_exists, read_table, table_exists, table_path
+from curvekeeper.plans.runlog_writer import EVENT_SCHEMA
+from curvekeeper.sources.tables import read_if_exists, read_table, stored, table_exists, table_path
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +89,9 @@ def table_scan_if_exists(
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The status row of the newest update; its companion parts are in :func:`report_parts`."""
-    return runlog.run_summary(_events(spark, folder))
+    """Store each part of :func:`report_parts` as a table and return the status row."""
+    report = {name: stored(part, f"report-{name}") for name, part in report_parts(spark, folder).items()}
+    return report["status"]
 
 
 def report_parts(spark: SparkSession, folder: str, current_path: str | None = None) -> dict[str, DataFrame]:
@@ -97,10 +99,10 @@ def report_parts(spark: SparkSession, folder: str, current_path: str | None = No
 
     ``status`` (one row), ``rules`` (per-rule sums with PASS or FAIL), ``rows_written``
     (per flow) and ``curves`` (the newest curve of each series beside the one at least
-    30 days older). A current table that does not exist yields empty curves, so the
-    report also runs after a failed refresh.
+    30 days older). A current table that does not exist yields empty curves, and a missing run
+    log the state UNKNOWN, so the report also runs after a failed or before a first refresh.
     """
-    events = _events(spark, folder)
+    events = read_if_exists(spark, table_path(folder, "run_events"), EVENT_SCHEMA)
     current_schema = (
         "series string, curve_date date, maturity_months double, yield_pct double"
     )
