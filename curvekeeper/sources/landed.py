@@ -106,14 +106,19 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 
 def bound_cells(lines: DataFrame) -> Column:
-    """Map of every header name to the line's cell below it, NULL where the line is too short.
+    """Map of every header name to the line's cell below it, NULL where that is empty or absent.
 
-    If two headers have the same normalised name, the first one's cell is taken.
+    If several headers have the same normalised name, the first of their cells with text is taken.
     """
     names = F.array_distinct("columns")
-    return F.map_from_arrays(
-        names, F.transform(names, lambda name: F.get("cells", F.array_position("columns", name).cast("int") - 1))
-    )
+
+    def first_with_text(name: Column) -> Column:
+        return F.get(F.filter("cells", lambda cell, i: (F.get("columns", i) == name) & (cell != "")), F.lit(0))
+
+    by_position = F.transform("columns", lambda name, i: F.nullif(F.get("cells", i), F.lit("")))
+    return F.when(
+        F.size(names) == F.size("columns"), F.map_from_arrays("columns", by_position)
+    ).otherwise(F.map_from_arrays(names, F.transform(names, first_with_text)))
 
 
 def unbound_cells() -> Column:
@@ -148,19 +153,21 @@ def maturity_names(columns: Column) -> Column:
 
 
 def bronze_rows(lines: DataFrame) -> DataFrame:
-    """Bronze rows in map form: lineage, date, series, cells map, has_rescued and rescued_cells.
+    """Bronze rows in map form: lineage, date, series, cells map and what the map has no place for.
 
-    The map holds every normalised header except date and series; an empty cell is
+    ``surplus`` holds the cells beyond the header, NULL if there are none; ``rescued_cells`` has those
+    under repeated header names as well. The map holds every normalised header except date and series; an empty cell is
     NULL, other text is kept verbatim. Because the map's schema never changes, a new
     header adds entries, not columns, and a stream over it never needs a restart.
     """
-    cells = F.map_filter(bound_cells(lines), lambda k, v: ~k.isin("date", "series"))
-    return lines.select(
+    surplus = F.transform(surplus_cells(lines), lambda cell: F.nullif(cell, F.lit("")))
+    return lines.withColumn("bound", bound_cells(lines)).select(
         F.col("path").alias("_source_file"),
         F.col("modification_time").alias("_file_modified_at"),
-        cell_named(lines, "date").alias("date"),
-        cell_named(lines, "series").alias("series"),
-        F.transform_values(cells, lambda k, v: F.when(v != "", v)).alias("cells"),
+        F.col("bound")["date"].alias("date"),
+        F.col("bound")["series"].alias("series"),
+        F.map_filter("bound", lambda name, cell: ~name.isin("date", "series")).alias("cells"),
         (F.size("cells") > F.size("columns")).alias("has_rescued"),
+        F.when(F.size(surplus) > 0, surplus).alias("surplus"),
         unbound_cells().alias("rescued_cells"),
     )

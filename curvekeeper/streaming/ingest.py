@@ -46,6 +46,28 @@ def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def listing_stream(spark: SparkSession, listing: str) -> DataFrame:
+    """A stream of landed files from a Parquet table that lists them with their bytes."""
+    schema = spark.read.parquet(listing).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+        .parquet(listing)
+    )
+
+
+def not_loaded(files: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Files of which bronze has no row, or none since they were last modified.
+
+    Only the names and times of bronze's files are compared, one row for each.
+    """
+    loaded = bronze.select(
+        F.col("_source_file").alias("path"), F.col("_file_modified_at").alias("modification_time")
+    ).distinct()
+    return files.join(loaded, ["path", "modification_time"], "left_anti")
+
+
 def bronze_batch(files: DataFrame) -> DataFrame:
     """Bronze rows (map form) of a batch of landed files, stamped with the load time."""
     rows = landed.bronze_rows(landed.data_lines(files))
@@ -103,9 +125,15 @@ def ingest_available(
     run_log: str | None = None,
 ) -> None:
     """Load every landed file not loaded before, then stop."""
+    load_available(spark, landing_stream(spark, landing_dir), bronze_path, checkpoint, run_log)
+
+
+def load_available(
+    spark: SparkSession, files: DataFrame, bronze_path: str, checkpoint: str, run_log: str | None = None
+) -> None:
+    """Load what a stream of landed files has to offer beyond its checkpoint, then stop."""
     query = (
-        landing_stream(spark, landing_dir)
-        .writeStream.foreachBatch(
+        files.writeStream.foreachBatch(
             lambda batch, batch_id: load_batch(spark, batch, batch_id, bronze_path, run_log)
         )
         .option("checkpointLocation", checkpoint)
