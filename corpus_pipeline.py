@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvekeeper.llm import decontamination, jobs, language_id, line_dedup, mixing, simhash
-from curvekeeper.llm.text import stored
+from curvekeeper.llm.text import WHITE_SPACE, stored
 
 # Below this mean probability a text is not in any one of the known languages.
 MIN_LANGUAGE_SCORE = 0.4
@@ -31,13 +31,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that ten or more documents share out of all of them; every document stays."""
+    """Cut lines that ten or more documents share out of all of them; every document stays.
+
+    A text that has words only in such lines, as one with ten or more copies has, stays whole: its
+    copies are left to the search for near-duplicates, which keeps one of them.
+    """
     kept = line_dedup.drop_common_lines(docs, min_documents=10)
-    row = F.when(F.col("n_dropped") > 0, F.col("row").withField("text", F.col("kept_text"))).otherwise(F.col("row"))
+    has_words = F.btrim("kept_text", F.lit(WHITE_SPACE)) != ""
+    kept = kept.withColumn("cut", (F.col("n_dropped") > 0) & has_words)
+    row = F.when(F.col("cut"), F.col("row").withField("text", F.col("kept_text"))).otherwise(F.col("row"))
     if "n_chars" in docs.columns:
         length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
-        changed = F.when(F.col("n_dropped") > 0, length).otherwise(F.col("row.n_chars"))
-        return kept.select(row.alias("row"), "n_dropped").select(F.col("row").withField("n_chars", changed).alias("row")).select("row.*")
+        changed = F.when(F.col("cut"), length).otherwise(F.col("row.n_chars"))
+        return kept.select(row.alias("row"), "cut").select(F.col("row").withField("n_chars", changed).alias("row")).select("row.*")
     return kept.select(row.alias("row")).select("row.*")
 
 

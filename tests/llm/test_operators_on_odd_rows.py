@@ -101,6 +101,19 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, odd, none, items, tm
     assert len(kept["decontamination"]) == total - 1 and 17 not in {i for i, _ in kept["decontamination"]}
 
 
+def test_one_of_many_copies_outlives_the_line_stage(spark, tmp_path):
+    copied = [f"{PLAIN}\n\n{SHARED}", f"{ITEM}\nno boat came back before the spring"]
+    texts = [copied[i % 2] for i in range(24)] + [f"{'abcdefghijkl'[i] * 9} was here\n{SHARED}" for i in range(12)]
+    docs = spark.createDataFrame(rows_of(list(enumerate(texts))), COLUMNS)
+    stages = dict(corpus_pipeline.STAGES)
+    cut = stages["line_dedup"](spark, docs, str(tmp_path))
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in cut.collect()}
+    whole = [text if i < 24 else text.split("\n")[0] for i, text in enumerate(texts)]
+    assert found == {i: (text, len(text)) for i, text in enumerate(whole)}
+    left = [r["text"] for r in stages["near_duplicates"](spark, cut, str(tmp_path)).collect()]
+    assert [left.count(text) for text in copied] == [1, 1] and "" not in left
+
+
 def test_passages_are_cut_out(odd, items):
     cut = decontamination.remove_spans(decontamination.find_passages(odd, items))
     texts = {r["doc_id"]: r["text"] for r in cut.where("doc_id in (0, 17)").collect()}
