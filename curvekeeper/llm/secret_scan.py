@@ -35,11 +35,16 @@ ASSIGN_HINTS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 # Character classes of candidates with the bits per character that their window must reach.
-# A window of 20 has at most 4.32 bits; random hex has 3.3 on average, random base64 4.1.
+# A window of 20 has at most 4.32 bits; random hex has 3.3 on average, base32 3.8, small letters
+# with digits 3.8, and base64 4.1.
 CLASSES = [
     ("entropy_hex", re.compile(r"(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+"), 3.0),
     ("entropy_base64", re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+"), 3.7),
+    ("entropy_lower", re.compile(r"(?=.*[0-9])(?=.*[a-z])[a-z0-9]+=*"), 3.5),
+    ("entropy_upper", re.compile(r"(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+=*"), 3.4),
 ]
+# What stands before the value in "name=value"; the "=" that pad a value at its end are no part of it.
+NAME = re.compile(r".*=(?=[^=])")
 # Not secrets: UUIDs, paths, digests that name their algorithm, and documented example keys.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
@@ -73,6 +78,22 @@ def peak_entropy(value: str, window: int = WINDOW) -> float:
     return best
 
 
+def random_part(candidate: str) -> tuple[int, int] | None:
+    """``(rank, start)``: the character class in which ``candidate`` is random, and where it starts to be.
+
+    The value after a ``name=`` is measured by itself, and with its name only if it is not random alone.
+    """
+    name = NAME.match(candidate)
+    for start in (name.end(), 0) if name else (0,):
+        value = candidate[start:]
+        if ALLOWED.fullmatch(value):
+            return None
+        for rank, (_, form, bits) in enumerate(CLASSES):
+            if form.fullmatch(value) and peak_entropy(value) >= bits:
+                return rank, start
+    return None
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all findings, by start and then by kind as listed above."""
     text = text or ""
@@ -92,10 +113,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     ]
     if b"1" * WINDOW in raw.translate(_CANDIDATE_RUN):
         for match in CANDIDATE.finditer(text):
-            for rank, (kind, form, bits) in enumerate(CLASSES, len(KNOWN_FORMS)):
-                if form.fullmatch(match[0]) and not ALLOWED.fullmatch(match[0]) and peak_entropy(match[0]) >= bits:
-                    found.append((rank, kind, match.start(), match.end()))
-                    break
+            if part := random_part(match[0]):
+                rank, start = part
+                found.append((len(KNOWN_FORMS) + rank, CLASSES[rank][0], match.start() + start, match.end()))
     return [(kind, start, end) for _, kind, start, end in sorted(found, key=lambda f: (f[2], f[0]))]
 
 

@@ -114,6 +114,31 @@ def test_one_of_many_copies_outlives_the_line_stage(spark, tmp_path):
     assert [left.count(text) for text in copied] == [1, 1] and "" not in left
 
 
+# Keys made up for this test.
+@pytest.mark.parametrize(
+    ("before", "key", "kind"),
+    [
+        ("", "q7m2x9k4w1z8r5t3v6b0n", "entropy_lower"),
+        ("", "K7QX2MZ4RW5TB3VN6JHD", "entropy_upper"),
+        ("", "K7QX2MZ4RW5TB3VN6JHDPA====", "entropy_upper"),
+        ("PRIVATE_KEY=", "9F3A7C1E5B8D2046AFC3E719", "entropy_hex"),
+        ("signing_key=", "q7m2x9k4w1z8r5t3v6b0n", "entropy_lower"),
+        ("SIGNING_KEY=", "K7QX2MZ4RW5TB3VN6JHD", "entropy_upper"),
+        ("signing_key=", "q7Mx2Kz9Wr4Tb8Vn3Jh6Dp==", "entropy_base64"),
+        ("", "Signing=q7Mx2Kz9Wr4Tb8V", "entropy_base64"),
+    ],
+)
+def test_random_keys_of_every_character_class_are_found(before, key, kind):
+    text = f"set {before}{key} first"
+    start = 4 + len(before)
+    assert secret_scan.find_secrets(text) == [(kind, start, start + len(key))]
+
+
+def test_what_only_looks_like_a_key_is_no_secret():
+    plain = "aaaaaaaaaabbbbbbbbbb1 AAAAAAAAAABBBBBBBBBB1 internationalisations KEY_Id=123e4567-e89b-12d3-a456-426614174000"
+    assert secret_scan.find_secrets(plain) == []
+
+
 def test_passages_are_cut_out(odd, items):
     cut = decontamination.remove_spans(decontamination.find_passages(odd, items))
     texts = {r["doc_id"]: r["text"] for r in cut.where("doc_id in (0, 17)").collect()}
