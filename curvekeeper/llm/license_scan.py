@@ -59,6 +59,20 @@ TEMPLATES = {
     "endorse or promote products derived from this software without specific prior written permission",
 }
 
+# Notices at the head of source files, under the labels of the templates above. The version stands
+# after the licence's name, before or after its publisher, or ahead of the name.
+_GPL_TERMS = "under the terms [[and conditions]] of"
+_GPL_NAME = "the gnu general public license"
+_GPL_PUBLISHER = "as published by the free software foundation"
+NOTICES = [
+    (f"gpl-{version}.0", notice)
+    for version in (2, 3)
+    for notice in (
+        f"{_GPL_TERMS} {_GPL_NAME} [[{_GPL_PUBLISHER}]] [[either]] version {version}",
+        f"{_GPL_TERMS} [[either]] version {version} of {_GPL_NAME}",
+    )
+]
+
 _TO_WORDS = bytes(
     ord(chr(b).lower()) if chr(b).isascii() and chr(b).isalnum() else b if b >= 0x80 else 0x20 for b in range(256)
 )
@@ -124,11 +138,11 @@ class TemplateAutomaton:
         return False
 
 
-AUTOMATA = {label: TemplateAutomaton(template) for label, template in TEMPLATES.items()}
-_STARTS: dict[bytes, list[str]] = {}
-for _label, _automaton in AUTOMATA.items():
+AUTOMATA = [(label, TemplateAutomaton(template)) for label, template in [*TEMPLATES.items(), *NOTICES]]
+_STARTS: dict[bytes, list[tuple[str, TemplateAutomaton]]] = {}
+for _label, _automaton in AUTOMATA:
     for _word in _automaton.first_words:
-        _STARTS.setdefault(_word, []).append(_label)
+        _STARTS.setdefault(_word, []).append((_label, _automaton))
 
 # Every template holds one of these words, so other texts need no search.
 HINTS = (b"licensed", b"license", b"hereby", b"redistribution")
@@ -150,8 +164,8 @@ def find_licenses(text: str | None) -> tuple:
     templates = []
     if any(hint in joined for hint in HINTS):
         for start, word in enumerate(words):
-            for label in _STARTS.get(word, ()):
-                if AUTOMATA[label].accepts(words, start):
+            for label, automaton in _STARTS.get(word, ()):
+                if automaton.accepts(words, start):
                     templates.append((label, start))
     return len(words), sorted(phrases, key=lambda found: found[1]), templates
 

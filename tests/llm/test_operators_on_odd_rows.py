@@ -139,6 +139,53 @@ def test_what_only_looks_like_a_key_is_no_secret():
     assert secret_scan.find_secrets(plain) == []
 
 
+GPL_NOTICES = [
+    (
+        """
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+""",
+        ["gpl-3.0"],
+    ),
+    (
+        """
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+""",
+        ["gpl-2.0"],
+    ),
+    (
+        """
+ * This program is free software; you can redistribute it and/or modify it
+ * under the terms and conditions of the GNU General Public License,
+ * version 2, as published by the Free Software Foundation.
+""",
+        ["gpl-2.0"],
+    ),
+    (
+        """
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of version 2 of the GNU General Public
+ * License as published by the Free Software Foundation.
+""",
+        ["gpl-2.0"],
+    ),
+    ("Licensed under the GNU General Public License version 3.", ["gpl-3.0"]),
+    ("It is under the terms of the GNU Lesser General Public License, version 3 of the License.", []),
+    ("You should have received a copy of the GNU General Public License along with this program.", []),
+]
+
+
+@pytest.mark.parametrize(("notice", "labels"), GPL_NOTICES)
+def test_notices_of_the_gpl_name_its_version(notice, labels):
+    _, _, templates = license_scan.find_licenses(notice)
+    assert [label for label, _ in templates] == labels
+
+
 def test_passages_are_cut_out(odd, items):
     cut = decontamination.remove_spans(decontamination.find_passages(odd, items))
     texts = {r["doc_id"]: r["text"] for r in cut.where("doc_id in (0, 17)").collect()}
