@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from curvekeeper.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     license_scan,
     line_dedup,
     lm_scoring,
+    manifest,
     mixing,
     quality_classifier,
     quality_rules,
     secret_scan,
+    sharding,
     simhash,
 )
 from curvekeeper.llm.text import fold
@@ -173,3 +176,48 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read(spark, folder, "documents"), shingle_words=4, max_bits=4)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+# What a document's hash in the manifest covers.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_check(docs: DataFrame, received_text: str = "received_text") -> DataFrame:
+    """Check received texts against the manifest of the documents that were sent.
+
+    ``docs`` are the documents as sent, with the text that arrived in ``received_text``. Each is
+    checked by itself: its hash is taken again and led up its proof, which must end in the root.
+    """
+    columns = [received_text if name == "text" else name for name in MANIFEST_COLUMNS]
+    received = manifest.record_digest([docs[name] for name in columns])
+    checked = manifest.build_manifest(docs, columns=MANIFEST_COLUMNS, also={"received_leaf": received})
+    return checked.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        manifest.root_from(F.col("received_leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rewritten for fill-in-the-middle training, as checksums of it and of the way back."""
+    made = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def shard_assignment(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """The shard of every document and its place in it; the shards' row counts differ by one at most."""
+    dealt = sharding.assign_shards(read(spark, folder, "documents"), shards, keep=["doc_id"])
+    return dealt.select(
+        "row.doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

@@ -151,3 +151,55 @@ def filled(sizes, weights, epochs):
         dealt = sum(min(epochs * s, w * level) for s, w in zip(sizes, weights, strict=True))
         low, high = (level, high) if dealt < total else (low, level)
     return [min(epochs * s, w * high) for s, w in zip(sizes, weights, strict=True)]
+
+
+def digest(parts):
+    return sha("".join(parts))
+
+
+def rows_above(nodes, fanout=16):
+    """All levels of a tree from its leaves to its root."""
+    levels = [nodes]
+    while len(levels[-1]) > 1:
+        levels.append([digest(levels[-1][i : i + fanout]) for i in range(0, len(levels[-1]), fanout)])
+    return levels
+
+
+def path_in(levels, place, fanout=16):
+    """The hashes (left, right) beside the way up from the leaf at ``place``."""
+    found = []
+    for level in levels[:-1]:
+        start = place - place % fanout
+        found.append((level[start:place], level[place + 1 : start + fanout]))
+        place //= fanout
+    return found
+
+
+def manifest(rows):
+    """(group, id, leaf, hashes of the proof, subroot, root) of every leaf given as (group, id, leaf)."""
+    groups = defaultdict(list)
+    for group, doc_id, leaf in sorted(rows, key=lambda r: ((r[0] is not None, (r[0] or "").encode()), (r[1] is not None, r[1] or 0), r[2])):
+        groups[group].append((doc_id, leaf))
+    trees = {group: rows_above([leaf for _, leaf in members]) for group, members in groups.items()}
+    top = rows_above([levels[-1][0] for levels in trees.values()])
+    for number, (group, members) in enumerate(groups.items()):
+        above = path_in(top, number)
+        for place, (doc_id, leaf) in enumerate(members):
+            yield group, doc_id, leaf, path_in(trees[group], place) + above, trees[group][-1][0], top[-1][0]
+
+
+def record(values):
+    return digest("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values)
+
+
+def middle_last(doc_id, text):
+    """Form, sizes and text of a document rewritten to have its middle last."""
+    text, drawn = text or "", sha(f"1:{'' if doc_id is None else doc_id}")
+    h = [int(drawn[i : i + 8], 16) for i in range(0, 32, 8)]
+    low, high = sorted((h[0] % (len(text) + 1), h[1] % (len(text) + 1)))
+    if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90:
+        return len(text), "plain", None, None, text
+    first, middle, last = "<P>" + text[:low], "<M>" + text[low:high], "<S>" + text[high:]
+    if h[3] % 100 < 20:
+        return len(text), "spm", low, high - low, last + first + middle
+    return len(text), "psm", low, high - low, first + last + middle
