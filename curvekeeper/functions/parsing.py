@@ -58,16 +58,16 @@ def csv_cells(line: Column) -> Column:
     """Split one CSV line into cells, honouring double quotes.
 
     Quotes around a cell are removed and doubled quotes inside it become one; other
-    text, spaces included, is kept verbatim.
+    text, spaces included, is kept verbatim. Most lines have no quote and are cut at every comma.
     """
-    raw = F.split(line, CSV_SEPARATOR)
-    return F.transform(
-        raw,
+    quoted = F.transform(
+        F.split(line, CSV_SEPARATOR),
         lambda cell: F.when(
             cell.rlike('^".*"$') & (F.length(cell) >= 2),
             F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), '""', '"'),
         ).otherwise(cell),
     )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 # ---------------------------------------------------------------- run-log JSON

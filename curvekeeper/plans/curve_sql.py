@@ -88,7 +88,8 @@ CURVE_DAILY_METRICS_SQL = with_base("""
 SELECT series, curve_date, y_3m, y_2y, y_10y, y_30y, spread_10y_2y, spread_10y_3m,
        CASE WHEN spread_10y_2y IS NULL THEN NULL WHEN spread_10y_2y < 0 THEN 'inverted'
             WHEN spread_10y_2y < 0.10 THEN 'flat' ELSE 'normal' END AS curve_shape,
-       round(y_10y - lag(y_10y) OVER (PARTITION BY series ORDER BY curve_date), 4) AS change_1d_10y
+       CASE WHEN curve_date IS NOT NULL
+            THEN round(y_10y - lag(y_10y) OVER (PARTITION BY series ORDER BY curve_date), 4) END AS change_1d_10y
 FROM spreads
 """)
 
@@ -109,8 +110,10 @@ FROM spreads
 
 DAILY_CHANGE_SQL = with_base("""
 SELECT series, curve_date,
-       lag(curve_date) OVER (PARTITION BY series ORDER BY curve_date) AS prev_curve_date, y_10y,
-       round(y_10y - lag(y_10y) OVER (PARTITION BY series ORDER BY curve_date), 4) AS change_1d_10y
+       CASE WHEN curve_date IS NOT NULL
+            THEN lag(curve_date) OVER (PARTITION BY series ORDER BY curve_date) END AS prev_curve_date, y_10y,
+       CASE WHEN curve_date IS NOT NULL
+            THEN round(y_10y - lag(y_10y) OVER (PARTITION BY series ORDER BY curve_date), 4) END AS change_1d_10y
 FROM daily
 """)
 

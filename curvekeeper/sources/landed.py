@@ -55,7 +55,8 @@ def accepted_files(files: DataFrame) -> DataFrame:
 
 
 def headers(files: DataFrame) -> DataFrame:
-    """Accepted files with ``raw_headers`` (quotes removed) and normalised ``columns``."""
+    """Accepted files with ``raw_headers`` (quotes removed), normalised ``columns`` and their
+    ``months``, NULL where a column is not a maturity."""
     accepted = accepted_files(files)
     raw = csv_cells(_first_line(F.col("_text")))
     return accepted.select(
@@ -64,7 +65,7 @@ def headers(files: DataFrame) -> DataFrame:
         "_text",
         raw.alias("raw_headers"),
         F.transform(raw, normalize_header_col).alias("columns"),
-    )
+    ).withColumn("months", F.transform("columns", tenor_months_col))
 
 
 def header_cells(files: DataFrame) -> DataFrame:
@@ -87,13 +88,14 @@ def data_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data line of every accepted file.
 
     Columns: path, modification_time, line_no (1-based, the header is line 1),
-    columns (the file's normalised header), cells (the line's cells, quotes removed).
+    columns (the file's normalised header) with their months, cells (the line's cells, quotes removed).
     """
     with_header = headers(files)
     lines = with_header.select(
         "path",
         "modification_time",
         "columns",
+        "months",
         F.posexplode(text_lines(F.col("_text"))).alias("_pos", "_line"),
     ).where((F.col("_pos") > 0) & (F.col("_line") != ""))
     return lines.select(
@@ -101,6 +103,7 @@ def data_lines(files: DataFrame) -> DataFrame:
         "modification_time",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
         "columns",
+        "months",
         csv_cells(F.col("_line")).alias("cells"),
     )
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curvekeeper.config import run_log_path
 from curvekeeper.operators import history
@@ -90,12 +91,14 @@ def test_run_report_parts_survive_a_missing_table(spark, data_root):
 
 
 def test_single_checks_write_their_counts_to_the_run_log(spark, small_folder):
+    # Other tests log to the same table.
+    began = datetime.now(timezone.utc)
     kept = curve_jobs.expect_drop(spark, small_folder).count()
     verdicts = file_jobs.file_header_gate(spark, small_folder)
     events = spark.read.parquet(run_log_path(spark))
     counts = {
         rule["name"]: rule
-        for event in events.where("event_type = 'flow_progress'").collect()
+        for event in events.where((F.col("event_type") == "flow_progress") & (F.col("timestamp") >= F.lit(began))).collect()
         for rule in json.loads(event["details"])["flow_progress"]["data_quality"]["expectations"]
     }
     assert counts["yield_in_range"]["passed_records"] == kept

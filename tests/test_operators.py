@@ -95,9 +95,9 @@ def test_shapes_use_the_rounded_spread(spark):
 # ---------------------------------------------------------------- history
 
 def _obs(spark, rows):
-    """Made-up observations of one curve point: (yield, day in March 2025, file)."""
+    """Made-up observations of one curve point: (yield, day in August 2031, file)."""
     return spark.createDataFrame(
-        [("S", date(2025, 3, 6), 120.0, y, datetime(2025, 3, t), f) for y, t, f in rows],
+        [("S", date(2031, 7, 30), 84.0, y, datetime(2031, 8, t), f) for y, t, f in rows],
         "series string, curve_date date, maturity_months double, yield_pct double, _file_modified_at timestamp, _source_file string",
     )
 
@@ -120,14 +120,26 @@ def test_history_ignores_repeats_and_breaks_ties_by_file(spark):
 
 
 def test_as_of_is_half_open(spark):
-    rows = [(4.20, 6, "a"), (4.28, 7, "b")]
-    h = history.scd2_history(_obs(spark, rows))
-    def at(day, hour):
-        return [r["yield_pct"] for r in history.as_of(h, datetime(2025, 3, day, hour)).collect()]
-    assert at(5, 12) == []
-    assert at(6, 12) == [4.20]
-    assert at(7, 0) == [4.28]
-    assert at(8, 12) == [4.28]
+    versions = history.scd2_history(_obs(spark, [(1.75, 11, "a"), (0.5, 19, "b")]))
+
+    def known(*time):
+        return [r["yield_pct"] for r in history.as_of(versions, datetime(2031, 8, *time)).collect()]
+
+    assert [known(10, 23, 59), known(11), known(18, 23, 59), known(19), known(30)] == [[], [1.75], [1.75], [0.5], [0.5]]
+
+
+def test_repeated_points_give_the_greatest_yield(spark):
+    # Made-up points; the 10-year one comes twice.
+    rows = [("S", date(2031, 7, 30), m, y) for m, y in ((120.0, 1.5), (120.0, 1.75), (24.0, 1.0), (84.0, 9.0))]
+    current = spark.createDataFrame(rows, "series string, curve_date date, maturity_months double, yield_pct double")
+    assert [tuple(r) for r in curves.key_tenor_pivot(current).collect()] == [("S", date(2031, 7, 30), None, 1.0, 1.75, None)]
+
+
+def test_rows_without_a_date_have_no_previous_row(spark):
+    rows = [("S", date(2031, 7, 30), 1.5), ("S", None, 9.0), ("S", date(2031, 7, 31), 1.75)]
+    daily = spark.createDataFrame(rows, "series string, curve_date date, y_10y double")
+    changes = {r["curve_date"]: (r["prev_curve_date"], r["change_1d_10y"]) for r in curves.daily_change(daily).collect()}
+    assert changes == {date(2031, 7, 30): (None, None), date(2031, 7, 31): (date(2031, 7, 30), 0.25), None: (None, None)}
 
 
 @settings(max_examples=15, deadline=None)

@@ -13,11 +13,11 @@ from curvekeeper.streaming import ingest, upkeep
 # Made-up landed files for the test: two header sets, a revision, a late file,
 # an error page and an empty file.
 FILES = [
-    ("run=1/a_2025.csv", datetime(2025, 3, 7, 6, 0), "Date,Series,2 Yr,10 Yr\n03/06/2025,S,4.00,4.20\n03/05/2025,S,4.01,4.21\n"),
-    ("run=2/a_2025.csv", datetime(2025, 3, 9, 6, 0), "﻿Date,Series,\"1.5 Month\",2 Yr,10 Yr\r\n03/06/2025,S,4.3,4.00,4.28\r\n"),
-    ("run=2/error.csv", datetime(2025, 3, 9, 6, 1), "<!DOCTYPE html><html>busy</html>"),
-    ("run=2/empty.csv", datetime(2025, 3, 9, 6, 2), ""),
-    ("run=3/late_2025.csv", datetime(2025, 3, 8, 6, 0), "Date,Series,10 Yr\n03/06/2025,S,4.30\n"),
+    ("run=1/a_2025.csv", datetime(2021, 5, 7, 6, 0), "Date,Series,2 Yr,10 Yr\n05/14/2021,S,1.10,1.61\n05/13/2021,S,1.12,1.64\n"),
+    ("run=2/a_2025.csv", datetime(2021, 5, 9, 6, 0), "﻿Date,Series,\"1.5 Month\",2 Yr,10 Yr\r\n05/14/2021,S,1.9,1.10,1.72\r\n"),
+    ("run=2/error.csv", datetime(2021, 5, 9, 6, 1), "<!DOCTYPE html><html>busy</html>"),
+    ("run=2/empty.csv", datetime(2021, 5, 9, 6, 2), ""),
+    ("run=3/late_2025.csv", datetime(2021, 5, 8, 6, 0), "Date,Series,10 Yr\n05/14/2021,S,1.66\n"),
 ]
 
 
@@ -52,6 +52,6 @@ def test_ingest_then_upkeep_equals_batch_history(spark):
 
     ten_year = sorted(
         (r["__START_AT"].day, r["yield_pct"])
-        for r in kept.where("maturity_months = 120 AND curve_date = DATE'2025-03-06'").collect()
+        for r in kept.where("maturity_months = 120 AND curve_date = DATE'2021-05-14'").collect()
     )
-    assert ten_year == [(7, 4.20), (8, 4.30), (9, 4.28)]
+    assert ten_year == [(7, 1.61), (8, 1.66), (9, 1.72)]
