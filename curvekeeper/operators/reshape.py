@@ -8,12 +8,13 @@ its maturity beside it, so that nothing is looked up per cell; there is no shuff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curvekeeper.functions.parsing import strict_curve_date
 from curvekeeper.functions.tenors import maturity_columns, tenor_label_col, tenor_months_col
+from curvekeeper.operators.quality import YIELD_RANGE
 
 LINEAGE_COLUMNS = ["_source_file", "_file_modified_at", "_ingested_at"]
 SERIES = "series"
@@ -73,6 +74,24 @@ def _kept(bronze: DataFrame, keep: list[str] | None) -> list[str]:
     return [c for c in (LINEAGE_COLUMNS if keep is None else keep) if c in bronze.columns]
 
 
+def passing_yields(bronze: DataFrame) -> Column:
+    """The yields of a bronze row that are in range, as an array of (months, yield_pct).
+
+    For jobs that need a row's yields together; takes bronze in wide or in map form.
+    """
+    if CELLS in bronze.columns:
+        cells = F.transform(
+            F.map_entries(CELLS),
+            lambda cell: F.struct(
+                tenor_months_col(cell["key"]).alias("months"), F.trim(cell["value"]).try_cast("double").alias("yield_pct")
+            ),
+        )
+    else:
+        yields = [(F.lit(months), F.trim(name).try_cast("double")) for name, months in tenor_columns(bronze)]
+        cells = F.array(*[F.struct(months.alias("months"), value.alias("yield_pct")) for months, value in yields])
+    return F.filter(cells, lambda cell: cell["months"].isNotNull() & cell["yield_pct"].between(*YIELD_RANGE))
+
+
 def drop_blank_cells(cells: DataFrame) -> DataFrame:
     """Trim cells and drop NULL or empty ones, before any rule can see them."""
     trimmed = cells.withColumn("yield_raw", F.trim("yield_raw"))
