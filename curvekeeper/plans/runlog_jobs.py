@@ -115,3 +115,11 @@ def report_parts(spark: SparkSession, folder: str, current_path: str | None = No
         "rows_written": runlog.rows_written(events),
         "curves": curves.curve_comparison(current),
     }
+
+
+def repeated_failures(spark: SparkSession, folder: str, pattern: str = "F[^C]*F") -> DataFrame:
+    """Updates that failed, were retried and failed again with no success between.
+
+    Any other ``pattern`` over the outcomes C, F, X (cancelled) and O (other) can be given.
+    """
+    return runlog.outcome_sequences(_events(spark, folder), pattern)

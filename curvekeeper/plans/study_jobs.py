@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvekeeper.operators import curves, fitting, history, revised_months, trends
-from curvekeeper.sources.tables import read_bronze, stored
+from curvekeeper.operators import curves, fitting, history, renames, revised_months, similar, trends
+from curvekeeper.sources.tables import read_bronze, read_table, stored
 
 TEN_YEARS = ((120.0, "y_10y"),)
 
@@ -36,3 +36,14 @@ def months_revised_twice(spark: SparkSession, folder: str) -> DataFrame:
     """For every two months, about how many curve points were revised in both."""
     versions = history.bronze_history(read_bronze(spark, folder)).where(F.col("curve_date").isNotNull())
     return revised_months.months_revised_twice(stored(revised_months.monthly_sketches(versions), "revised-points"))
+
+
+def similar_past_days(spark: SparkSession, folder: str, k: int = 10, min_age_days: int = 30) -> DataFrame:
+    """The ``k`` past days, of any curve, that looked most like each curve's newest one."""
+    names = [name for _, name in curves.KEY_TENORS]
+    return similar.similar_past_days(curves.key_yields(read_bronze(spark, folder)), names, k, min_age_days)
+
+
+def renamed_columns(spark: SparkSession, folder: str, least_agreement: float = 0.8) -> DataFrame:
+    """Columns that an internal feed renamed from one delivery to the next."""
+    return renames.renamed_columns(read_table(spark, folder, "desk_files"), least_agreement)

@@ -122,3 +122,28 @@ def test_months_revised_twice(spark, case):
     assert found.keys() == expected.keys()
     for pair, (both, either) in expected.items():
         assert abs(found[pair][0] - both) <= 0.02 * either and abs(found[pair][1] - either) <= 0.02 * either
+
+
+def test_similar_past_days(spark, case):
+    folder, bronze = case
+    days = defaultdict(dict)
+    for (series, day, months), value in bronze_rows.current(bronze).items():
+        days[series, day][months] = value
+    wanted = (3.0, 24.0, 120.0, 360.0)
+    full = {key: np.array([points[m] for m in wanted]) for key, points in days.items() if all(m in points for m in wanted)}
+    keys, points = list(full), np.stack(list(full.values()))
+    found = defaultdict(list)
+    for row in study_jobs.similar_past_days(spark, folder).collect():
+        found[row["series"]].append(row)
+    assert found.keys() == {series for series, _ in keys}
+    for series, rows in found.items():
+        newest = max(day for other, day in keys if other == series)
+        apart = np.sqrt(((points - full[series, newest]) ** 2).sum(axis=1))
+        old = np.array([(newest - day).days >= 30 for _, day in keys])
+        rows.sort(key=lambda row: row["rank"])
+        assert [row["rank"] for row in rows] == list(range(1, min(10, old.sum()) + 1))
+        assert [row["distance"] for row in rows] == pytest.approx(np.sort(apart[old])[:10])
+        assert len({(row["match_series"], row["match_date"]) for row in rows}) == len(rows)
+        for row in rows:
+            assert row["curve_date"] == newest and (newest - row["match_date"]).days >= 30
+            assert row["distance"] == pytest.approx(apart[keys.index((row["match_series"], row["match_date"]))])
