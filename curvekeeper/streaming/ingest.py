@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from curvekeeper.plans.runlog_writer import RunLog
 from curvekeeper.sources import landed
+from curvekeeper.sources.tables import stored, table_exists
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,6 +30,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 FILES_PER_BATCH = 10_000
 # Files never expire from the stream's memory, so a backdated file still loads.
 MAX_FILE_AGE = "36500d"
+# A table that lists landed files with their bytes holds many of them in each data file.
+LISTINGS_PER_BATCH = 100
 
 
 def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -53,6 +56,7 @@ def listing_stream(spark: SparkSession, listing: str) -> DataFrame:
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", LISTINGS_PER_BATCH)
         .parquet(listing)
     )
 
@@ -68,6 +72,30 @@ def not_loaded(files: DataFrame, bronze: DataFrame) -> DataFrame:
     return files.join(loaded, ["path", "modification_time"], "left_anti")
 
 
+def load_missing(spark: SparkSession, files: DataFrame, bronze_path: str, run_log: str | None = None) -> DataFrame:
+    """Append to bronze what it lacks of ``files``, in batches of limited size; return the new rows.
+
+    Files without data lines leave no row and are looked at again each time. If nothing is missing,
+    nothing is written.
+    """
+    first = 0
+    if table_exists(spark, bronze_path):
+        loaded = spark.read.parquet(bronze_path)
+        files = not_loaded(files, loaded)
+        first = loaded.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    # The list is fixed before the table that it was compared with grows.
+    missing = stored(landed.accepted_files(files).select("path", "modification_time"), "missing-files")
+    count = missing.count()
+    listed = files.join(missing, ["path", "modification_time"], "left_semi")
+    batches = -(-count // FILES_PER_BATCH)
+    for number in range(batches):
+        part = listed.where(F.pmod(F.xxhash64("path"), F.lit(batches)) == number)
+        load_batch(spark, part, first + number, bronze_path, run_log)
+    if not batches:
+        return bronze_batch(files.where("false"))
+    return spark.read.parquet(bronze_path).where(F.col("batch") >= first).drop("batch")
+
+
 def bronze_batch(files: DataFrame) -> DataFrame:
     """Bronze rows (map form) of a batch of landed files, stamped with the load time."""
     rows = landed.bronze_rows(landed.data_lines(files))

@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curvekeeper.operators.reconciliation import reconcile
 from curvekeeper.plans import file_jobs, pipeline_jobs
@@ -54,7 +55,7 @@ def test_reconciliation(spark, case):
     assert_same_rows(spark_rows(file_jobs.bronze_reconciliation(spark, folder)), expected)
 
 
-def test_backfill_loads_what_bronze_lacks(spark, case):
+def test_backfill_loads_what_bronze_lacks(spark, case, tmp_path):
     folder, files, bronze = case
     loaded = {(r["_source_file"], _naive(r["_file_modified_at"])) for r in bronze}
     expected = Counter()
@@ -65,7 +66,8 @@ def test_backfill_loads_what_bronze_lacks(spark, case):
                 surplus = tuple(c or None for c in line[len(f["columns"]):]) or None
                 date, series = cells.pop("date"), cells.pop("series", None)
                 expected[f["path"], f["mtime"], date, series, frozenset(cells.items()), surplus] += 1
-    added = pipeline_jobs.bronze_backfill(spark, folder)
+    root = str(tmp_path / "store")
+    added = pipeline_jobs.bronze_backfill(spark, folder, root)
     found = Counter(
         (r[0], r[1], r[2], r[3], frozenset(r[4].items()), tuple(r[5]) if r[5] is not None else None) for r in added.collect()
     )
@@ -74,6 +76,15 @@ def test_backfill_loads_what_bronze_lacks(spark, case):
     accepted = listing.where(listing.path.isin([f["path"] for f in files if f["accepted"] and f["data"]]))
     both = spark.read.parquet(os.path.join(folder, "bronze_quotes.parquet")).unionByName(added, allowMissingColumns=True)
     assert ingest.not_loaded(accepted, both).count() == 0
+    before = data_files(root)
+    assert pipeline_jobs.bronze_backfill(spark, folder, root).count() == 0
+    assert data_files(root) == before
+
+
+def data_files(root):
+    """The data files of all tables of a store but the run log, with the times they were written."""
+    tables = [os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.startswith("part-")]
+    return {path: os.stat(path).st_mtime_ns for path in tables if "run_log" not in path and "_checkpoints" not in path}
 
 
 def number(cell):
@@ -83,7 +94,7 @@ def number(cell):
         return None
 
 
-def test_landed_to_gold(spark, small_folder):
+def test_landed_to_gold(spark, small_folder, tmp_path):
     newest = {}
     for f in load(small_folder, "delivered_files"):
         for _, line in f["data"]:
@@ -98,7 +109,15 @@ def test_landed_to_gold(spark, small_folder):
     for (series, day, months), (_, _, value) in newest.items():
         if months in (3, 24, 120, 360):
             expected[series, day][(3, 24, 120, 360).index(months)] = value
-    gold = pipeline_jobs.landed_to_gold(spark, small_folder).select("series", "curve_date", "y_3m", "y_2y", "y_10y", "y_30y")
+    # Two deliveries, then a run without new files.
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "store")
+    listing = spark.read.parquet(os.path.join(small_folder, "delivered_files.parquet"))
+    for share in (0, 1):
+        listing.where(F.pmod(F.xxhash64("path"), F.lit(2)) == share).write.mode("append").parquet(f"{folder}/delivered_files.parquet")
+        pipeline_jobs.landed_to_gold(spark, folder, root=root)
+    before = data_files(root)
+    gold = pipeline_jobs.landed_to_gold(spark, folder, root=root).select("series", "curve_date", "y_3m", "y_2y", "y_10y", "y_30y")
+    assert data_files(root) == before
     assert_same_rows(spark_rows(gold), [(*key, *yields) for key, yields in expected.items()])
 
 
