@@ -156,11 +156,20 @@ def bronze_history(
         return scd2_history(observations(bronze, only_months), segment=segment)
     months = sorted({found for _, found in columns})
     names = [f"_y{i}" for i in range(len(months))]
+    # One shuffle of the rows as they are serves both the grouping and the comparison.
+    parts = ["series", "curve_date", "_seg"]
+    rows = with_series(bronze).select(
+        "series",
+        strict_curve_date(F.col("date")).alias("curve_date"),
+        F.date_trunc(segment, F.col(SEQUENCE)).alias("_seg"),
+        SEQUENCE,
+        SOURCE,
+        *[c for c, _ in columns],
+    )
     per_time = (
-        with_series(bronze)
-        .groupBy("series", strict_curve_date(F.col("date")).alias("curve_date"), SEQUENCE)
+        rows.repartition(*parts)
+        .groupBy(*parts, SEQUENCE)
         .agg(*[newest_yield([c for c, found in columns if found == m]).alias(n) for m, n in zip(months, names)])
-        .withColumn("_seg", F.date_trunc(segment, F.col(SEQUENCE)))
     )
     earlier = (
         Window.partitionBy("series", "curve_date", "_seg")

@@ -109,7 +109,7 @@ def typed_long(
     header name to cell, as the file ingest writes it) is accepted as well.
     """
     in_map_form = CELLS in bronze.columns and isinstance(bronze.schema[CELLS].dataType, T.MapType)
-    dated = bronze.withColumn("date", strict_curve_date(F.col("date")))
+    dated = with_series(bronze).withColumn("date", strict_curve_date(F.col("date")))
     cells = (unpack_cells if in_map_form else unpivot_curve)(dated, keep, months)
     return drop_blank_cells(cells).select(
         SERIES,

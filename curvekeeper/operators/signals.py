@@ -86,3 +86,38 @@ def suspect_spikes(current: DataFrame, min_jump: float = 1.0) -> DataFrame:
     return beside.where((F.least(*jumps) >= min_jump) | (F.greatest(*jumps) <= -min_jump)).dropna(
         subset=["previous_yield", "next_yield"]
     )
+
+
+def inversion_outcomes(versions: DataFrame, horizons: tuple[int, ...] = (91, 182, 365)) -> DataFrame:
+    """What the 10-year yield did after each inversion began, by first published values alone.
+
+    An inversion begins on a date with a 10-year minus 2-year spread below 0 whose previous date had
+    one of 0 or more. For each of the ``horizons`` in days, the outcome is the first date with a
+    10-year yield at least that much later. ``versions`` is the history of both maturities.
+    """
+
+    def first_print(months: float) -> Column:
+        return F.min(F.when(F.col("maturity_months") == months, F.struct(START, "yield_pct")))["yield_pct"]
+
+    daily = versions.groupBy("series", "curve_date").agg(first_print(TWO_YEARS).alias("y_2y"), first_print(TEN_YEARS).alias("y_10y"))
+    days = daily.where(F.col("y_10y").isNotNull()).withColumn("spread", F.round(F.col("y_10y") - F.col("y_2y"), 4))
+    # From the newest day back, all days at least a horizon later are already behind.
+    backwards = Window.partitionBy("series").orderBy(-F.unix_date("curve_date"))
+    later = [
+        F.struct(
+            F.lit(days_on).alias("horizon_days"),
+            F.min(F.struct("curve_date", "y_10y")).over(backwards.rangeBetween(Window.unboundedPreceding, -days_on)).alias("outcome"),
+        )
+        for days_on in horizons
+    ]
+    both = Window.partitionBy("series", F.col("spread").isNotNull()).orderBy("curve_date")
+    begins = (F.col("spread") < 0) & (F.col("spread_before") >= 0)
+    started = days.withColumns({"later": F.array(*later), "spread_before": F.lag("spread").over(both)}).where(begins)
+    return started.select("series", F.col("curve_date").alias("start_date"), "spread", "y_10y", F.inline("later")).select(
+        "series",
+        "start_date",
+        "horizon_days",
+        "spread",
+        F.col("outcome.curve_date").alias("outcome_date"),
+        F.round(F.col("outcome.y_10y") - F.col("y_10y"), 4).alias("change_10y"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvekeeper.config import new_workspace, run_log_path
+from curvekeeper.functions.parsing import strict_curve_date
 from curvekeeper.functions.tenors import tenor_label_col
 from curvekeeper.operators import curves, health, history, quality, reshape, signals
 from curvekeeper.plans.runlog_writer import log_check
@@ -47,6 +48,13 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return history.bronze_history(read_bronze(spark, folder))
 
 
+def _quoted_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Series and curve date of every bronze row with a yield in range: the days that current has."""
+    bronze = reshape.with_series(read_bronze(spark, folder))
+    quoted = bronze.where(F.size(reshape.passing_yields(bronze)) > 0)
+    return quoted.select("series", strict_curve_date(F.col("date")).alias("curve_date"))
+
+
 # ---------------------------------------------------------------- reshaping
 
 
@@ -158,16 +166,16 @@ def rejected_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """The full revision history, one row per version, written clustered by date and maturity."""
+    # Clustering reads its input twice, so the versions are stored first.
+    versions = stored(_history(spark, folder).drop("maturity_label"), "versions")
     path = new_workspace(spark, "history")
-    replace_table(
-        _history(spark, folder).drop("maturity_label"), path, cluster_by=["curve_date", "maturity_months", "series"]
-    )
+    replace_table(versions, path, cluster_by=["curve_date", "maturity_months", "series"])
     return spark.read.parquet(path)
 
 
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
     """Open versions of the history, written as the current table clustered by curve date."""
-    current = history.open_versions(_history(spark, folder))
+    current = stored(history.open_versions(_history(spark, folder)), "open-versions")
     path = new_workspace(spark, "current")
     replace_table(current, path, cluster_by=["curve_date", "series", "maturity_months"])
     return spark.read.parquet(path)
@@ -301,7 +309,7 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_age(spark: SparkSession, folder: str, today: date | None = None) -> DataFrame:
-    return health.data_age(_current(spark, folder), today)
+    return health.data_age(_quoted_days(spark, folder), today)
 
 
 def table_health(spark: SparkSession, folder: str, today: date | None = None) -> DataFrame:
@@ -316,7 +324,7 @@ def stale_series(
     spark: SparkSession, folder: str, today: date | None = None, max_age_days: int = 7
 ) -> DataFrame:
     info = read_table(spark, folder, "curve_series")
-    return health.stale_series(_current(spark, folder), info, today, max_age_days)
+    return health.stale_series(_quoted_days(spark, folder), info, today, max_age_days)
 
 
 def maturity_coverage(spark: SparkSession, folder: str) -> DataFrame:

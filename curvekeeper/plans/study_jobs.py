@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvekeeper.operators import curves, fitting, history, renames, revised_months, similar, trends
+from curvekeeper.operators import curves, fitting, history, pricing, renames, revised_months, signals, similar, trends
 from curvekeeper.sources.tables import read_bronze, read_table, stored
 
 TEN_YEARS = ((120.0, "y_10y"),)
@@ -25,11 +25,26 @@ def level_shifts(spark: SparkSession, folder: str, min_days: int = 20, penalty:
     return trends.level_shifts(_ten_year_yields(spark, folder), min_days, penalty)
 
 
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    current = history.current_values(history.observations(read_bronze(spark, folder)))
+    return current.where(F.col("curve_date").isNotNull()).select("series", "curve_date", "maturity_months", "yield_pct")
+
+
 def complete_curves(spark: SparkSession, folder: str, decay: float = 0.0609) -> DataFrame:
     """Every day of every curve with all its maturities, the missing ones from a fitted curve."""
-    current = history.current_values(history.observations(read_bronze(spark, folder)))
-    dated = current.where(F.col("curve_date").isNotNull()).select("series", "curve_date", "maturity_months", "yield_pct")
-    return fitting.complete_curves(stored(dated, "current-yields"), decay)
+    return fitting.complete_curves(stored(_current(spark, folder), "current-yields"), decay)
+
+
+def zero_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount factors, zero-coupon yields and forward yields of every daily curve."""
+    return pricing.zero_curves(_current(spark, folder))
+
+
+def inversion_outcomes(spark: SparkSession, folder: str, horizons: tuple[int, ...] = (91, 182, 365)) -> DataFrame:
+    """What the 10-year yield did after each inversion began, as it was first published."""
+    legs = (signals.TWO_YEARS, signals.TEN_YEARS)
+    versions = history.bronze_history(read_bronze(spark, folder), only_months=legs)
+    return signals.inversion_outcomes(versions.where(F.col("curve_date").isNotNull()), horizons)
 
 
 def months_revised_twice(spark: SparkSession, folder: str) -> DataFrame:

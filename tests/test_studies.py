@@ -31,7 +31,7 @@ def close(found, expected):
     assert [r[:3] for r in found] == [r[:3] for r in expected]
     for mine, theirs in zip(found, expected, strict=True):
         for a, b in zip(mine[3:], theirs[3:], strict=True):
-            assert a == b or a == pytest.approx(b, rel=1e-7, abs=1e-9), (mine, theirs)
+            assert a == b or math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9), (mine, theirs)
 
 
 def test_yield_volatility(spark, case):
@@ -147,3 +147,46 @@ def test_similar_past_days(spark, case):
         for row in rows:
             assert row["curve_date"] == newest and (newest - row["match_date"]).days >= 30
             assert row["distance"] == pytest.approx(apart[keys.index((row["match_series"], row["match_date"]))])
+
+
+def test_zero_curves(spark, case):
+    folder, bronze = case
+    days = defaultdict(dict)
+    for (series, day, months), value in bronze_rows.current(bronze).items():
+        days[series, day][months] = value
+    expected = []
+    for (series, day), points in days.items():
+        quoted, annuity, before = sorted(points), 0.0, 1.0
+        for k in range(1, int(quoted[-1] // 6) + 1):
+            par = float(np.interp(6 * k, quoted, [points[m] for m in quoted]))
+            factor = None if before is None else (1 - par / 200 * annuity) / (1 + par / 200)
+            if factor is None or factor <= 0:
+                before = None
+                expected.append((series, day, 6 * k, par, None, None, None))
+                continue
+            expected.append((series, day, 6 * k, par, factor, 200 * (factor ** (-1 / k) - 1), 200 * (before / factor - 1)))
+            annuity, before = annuity + factor, factor
+    close(study_jobs.zero_curves(spark, folder).collect(), expected)
+
+
+def test_inversion_outcomes(spark, case):
+    folder, bronze = case
+
+    def rounded(value):
+        return float(Decimal(repr(value)).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+
+    first = {point: next(iter(by_time.values())) for point, by_time in bronze_rows.winners(bronze).items()}
+    short, expected = {key[:2]: value for key, value in first.items() if key[2] == 24.0}, []
+    for series, days in bronze_rows.by_series(first).items():
+        before = None
+        for day, value in days:
+            if (series, day) not in short:
+                continue
+            spread = rounded(value - short[series, day])
+            if before is not None and before >= 0 > spread:
+                for horizon in (91, 182, 365):
+                    later = next(((d, y) for d, y in days if (d - day).days >= horizon), None)
+                    expected.append((series, day, horizon, spread, *((later[0], rounded(later[1] - value)) if later else (None, None))))
+            before = spread
+    assert len(expected) > 0
+    close(study_jobs.inversion_outcomes(spark, folder).collect(), expected)
