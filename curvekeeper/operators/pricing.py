@@ -2,69 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bonds pay twice a year, so a curve is worked out in steps of half a year.
 STEP_MONTHS = 6
 
-STEPS = "array<struct<months: int, par_yield: double, discount_factor: double, zero_yield: double, forward_yield: double>>"
+VALUES = ["par_yield", "discount_factor", "zero_yield", "forward_yield"]
+PRICED = "series string, curve_date date, " + ", ".join(f"{name} array<double>" for name in VALUES)
 
 
-def par_yield_at(points: Column, months: Column) -> Column:
-    """The par yield at ``months``: on the line between the neighbouring points, or the shortest one's.
+def price_curves(pars: np.ndarray) -> list[np.ndarray]:
+    """Discount factors, zero and forward yields for half-yearly par yields, a row per curve.
 
-    ``points`` are structs of maturity_months and yield_pct in order; ``months`` is not beyond the last.
+    Each factor follows from those before it: a par bond's coupons and face value are together worth
+    100. A factor that would not be positive is NaN, and so is all that follows.
     """
-    below = F.element_at(F.filter(points, lambda p: p["maturity_months"] <= months), -1)
-    above = F.element_at(F.filter(points, lambda p: p["maturity_months"] >= months), 1)
-    shortest = F.element_at(points, 1)
-    share = (months - below["maturity_months"]) / (above["maturity_months"] - below["maturity_months"])
-    return (
-        F.when(months <= shortest["maturity_months"], shortest["yield_pct"])
-        .when(above["maturity_months"] == below["maturity_months"], below["yield_pct"])
-        .otherwise(below["yield_pct"] + share * (above["yield_pct"] - below["yield_pct"]))
-    )
+    factors, annuity = np.full_like(pars, np.nan), np.zeros(len(pars))
+    for k in range(pars.shape[1]):
+        coupon = pars[:, k] / 200
+        factor = (1 - coupon * annuity) / (1 + coupon)
+        factors[:, k] = np.where(factor > 0, factor, np.nan)
+        annuity = annuity + factors[:, k]
+    before = np.hstack([np.ones((len(pars), 1)), factors])[:, : pars.shape[1]]
+    periods = np.arange(1, pars.shape[1] + 1)
+    return [factors, 200 * (factors ** (-1 / periods) - 1), 200 * (before / factors - 1)]
 
 
 def zero_curves(current: DataFrame) -> DataFrame:
     """One row per series, date and half-year up to the longest maturity, with its discount factor.
 
-    Each factor follows from those before it: a par bond's coupons and face value are together worth
-    100. When a factor would not be positive, it and all later ones are NULL, and so are their yields.
+    The par yield between two maturities lies on the line between them, and below the shortest it is
+    that one's. From the first factor that is not positive on, all but the par yield is NULL.
     ``current`` has series, curve_date, maturity_months and yield_pct.
     """
     curves = current.groupBy("series", "curve_date").agg(
         F.array_sort(F.collect_list(F.struct("maturity_months", "yield_pct"))).alias("points")
     )
-    last = F.floor(F.element_at("points", -1)["maturity_months"] / STEP_MONTHS).cast("int")
-    numbers = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    pars = curves.select(
-        "series",
-        "curve_date",
-        F.transform(
-            numbers,
-            lambda k: F.struct(k.alias("k"), par_yield_at(F.col("points"), (k * STEP_MONTHS).cast("double")).alias("par_yield")),
-        ).alias("pars"),
-    )
-
-    start = F.struct(F.lit(0.0).alias("annuity"), F.lit(1.0).alias("factor"), F.array().cast(STEPS).alias("steps"))
-
-    def next_half_year(done: Column, par: Column) -> Column:
-        coupon = par["par_yield"] / 200
-        unchecked = (1 - coupon * done["annuity"]) / (1 + coupon)
-        factor = F.when(unchecked > 0, unchecked)
-        step = F.struct(
-            (par["k"] * STEP_MONTHS).alias("months"),
-            par["par_yield"].alias("par_yield"),
-            factor.alias("discount_factor"),
-            (200 * (F.pow(factor, -1 / par["k"]) - 1)).alias("zero_yield"),
-            (200 * (done["factor"] / factor - 1)).alias("forward_yield"),
-        )
-        # A NULL factor makes the annuity NULL, and with it every later factor.
-        return F.struct(
-            (done["annuity"] + factor).alias("annuity"), factor.alias("factor"), F.concat(done["steps"], F.array(step)).alias("steps")
-        )
-
-    steps = F.aggregate("pars", start, next_half_year, lambda done: done["steps"])
-    return pars.select("series", "curve_date", F.inline(steps))
+    curves = curves.select("series", "curve_date", "points.maturity_months", "points.yield_pct")
+
+    def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            steps = [int(months[-1] // STEP_MONTHS) for months in batch["maturity_months"]]
+            pars = np.full((len(batch), max(steps, default=0)), np.nan)
+            for i, (months, yields) in enumerate(zip(batch["maturity_months"], batch["yield_pct"], strict=True)):
+                pars[i, : steps[i]] = np.interp(STEP_MONTHS * np.arange(1, steps[i] + 1), months, yields)
+            priced = {
+                name: [row[:n] for row, n in zip(values, steps, strict=True)]
+                for name, values in zip(VALUES, [pars, *price_curves(pars)], strict=True)
+            }
+            yield batch[["series", "curve_date"]].assign(**priced)
+
+    steps = curves.mapInPandas(price, PRICED).select("series", "curve_date", F.posexplode(F.arrays_zip(*VALUES)))
+    known = [F.when(~F.isnan(f"col.{name}"), F.col(f"col.{name}")).alias(name) for name in VALUES]
+    return steps.select("series", "curve_date", (STEP_MONTHS * (F.col("pos") + 1)).alias("months"), *known)

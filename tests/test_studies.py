@@ -24,14 +24,13 @@ def case(request):
 
 
 def close(found, expected):
-    """Rows agree by key and within rounding errors."""
-    found, expected = (
-        sorted((tuple("none" if v is None else v for v in row) for row in rows), key=lambda r: repr(r[:3])) for rows in (found, expected)
-    )
-    assert [r[:3] for r in found] == [r[:3] for r in expected]
-    for mine, theirs in zip(found, expected, strict=True):
-        for a, b in zip(mine[3:], theirs[3:], strict=True):
-            assert a == b or math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9), (mine, theirs)
+    """Rows agree by their first three values and within rounding errors in the others."""
+    mine, theirs = ({tuple(row[:3]): row[3:] for row in rows} for rows in (found, expected))
+    assert len(mine) == len(found) and len(theirs) == len(expected)
+    assert mine.keys() == theirs.keys()
+    for key, values in theirs.items():
+        for a, b in zip(mine[key], values, strict=True):
+            assert a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)), (key, mine[key], values)
 
 
 def test_yield_volatility(spark, case):
