@@ -225,7 +225,7 @@ def pit_lookup(spark: SparkSession, folder: str) -> DataFrame:
     two uses of it (newest known dates and the point match) share one computation.
     """
     path = new_workspace(spark, "history")
-    replace_table(_history(spark, folder), path, cluster_by=["series", "curve_date"])
+    replace_table(stored(_history(spark, folder), "versions"), path, cluster_by=["series", "curve_date"])
     requests = read_table(spark, folder, "pit_requests")
     return history.point_in_time_lookup(spark.read.parquet(path), requests)
 
