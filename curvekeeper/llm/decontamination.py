@@ -7,8 +7,6 @@ is looked up in it, and equal hashes count only when the windows are equal word
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,14 +71,11 @@ def find_passages(
     if sum(row["bytes"] for row in measured) <= BROADCAST_BYTES:
         windows = F.broadcast(windows)
     key = document_key(docs[id_col], docs[text_col])
-    scans = [
-        docs.select(
-            key.alias("key"),
-            F.posexplode(word_windows(normalised(docs[text_col]), length)).alias("start", "window_words"),
-        )
-        for length in sorted({row["length"] for row in measured} or {window})
-    ]
-    hits = reduce(DataFrame.unionByName, scans).join(windows, "window_words")
+    lengths = sorted({row["length"] for row in measured} or {window})
+    scan = docs.select(key.alias("key"), normalised(docs[text_col]).alias("words"))
+    of_each_length = F.explode(F.array(*[word_windows(F.col("words"), length) for length in lengths]))
+    placed = scan.select("key", of_each_length.alias("found")).select("key", F.posexplode("found").alias("start", "window_words"))
+    hits = placed.join(windows, "window_words")
     covered = F.transform(
         F.collect_set(F.struct("start", "length")),
         lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1),

@@ -19,6 +19,7 @@ from curvekeeper.llm import (
 )
 from curvekeeper.llm.jobs import cycled_weights
 from pyspark.sql import functions as F
+from tests.llm import plain
 
 COLUMNS = (
     "doc_id long, text string, lang string, source string, n_chars int, key string, row string, size int, "
@@ -197,3 +198,18 @@ def test_short_benchmark_items_are_one_window(spark):
     items = spark.createDataFrame([(5, "red kites"), (6, "twice")], "item_id long, text string")
     found = {r["row"]["doc_id"]: (r["hit_words"], r["items"]) for r in decontamination.find_passages(docs, items).collect()}
     assert found == {1: ([2, 3, 4], ["5", "6"]), 2: ([], [])}
+
+
+@pytest.mark.parametrize("limit", [decontamination.BROADCAST_BYTES, -1])
+def test_items_of_many_lengths_are_found_in_one_scan(spark, monkeypatch, limit):
+    """Both with a broadcast and with a shuffled set of windows."""
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", limit)
+    letters = "a b c d e f g h i j k l m n o p".split()
+    items = [(size, " ".join(letters[size : 2 * size])) for size in (1, 2, 4, 7)] + [(16, " ".join(letters))]
+    texts = [" ".join(letters), "B, c? D", "c d e", "x " * 40 + "h i j k l m n", "e f g h", " ".join(letters[1:11]), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    results = {r["row"]["doc_id"]: (r["n_words"], len(r["hit_words"]), r["items"]) for r in found.collect()}
+    assert results == dict(enumerate(plain.passages(texts, items)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1
