@@ -26,7 +26,7 @@ def level_shifts(spark: SparkSession, folder: str, min_days: int = 20, penalty:
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    current = history.current_values(history.observations(read_bronze(spark, folder)))
+    current = history.bronze_current(read_bronze(spark, folder))
     return current.where(F.col("curve_date").isNotNull()).select("series", "curve_date", "maturity_months", "yield_pct")
 
 
