@@ -9,12 +9,13 @@ from curvekeeper.sources import landed
 
 
 def _filled(named_cells: Column) -> Column:
-    """The named cells that are not blank, in the order of their names: equal for equal lines."""
-    return F.array_sort(F.filter(named_cells, lambda cell: F.coalesce(cell["value"] != "", F.lit(False))))
+    """A digest of the named cells that are not blank, in the order of their names: equal for equal lines only."""
+    filled = F.array_sort(F.filter(named_cells, lambda cell: F.coalesce(cell["value"] != "", F.lit(False))))
+    return F.unhex(F.sha2(F.to_json(filled), 256))
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
-    """``path`` and ``line`` (its filled, trimmed cells by name) of every data line."""
+    """``path`` and ``line`` (a digest of its filled, trimmed cells by name) of every data line."""
     trimmed = landed.data_lines(files).withColumn("cells", F.transform("cells", lambda cell: F.trim(cell)))
     return trimmed.select("path", _filled(F.map_entries(landed.bound_cells(trimmed))).alias("line"))
 
@@ -30,7 +31,7 @@ def reconcile(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """One row per file that is listed or in bronze, with the lines that only one of them has.
 
     Lines of both sides are counted together by file and content, so that no side is joined with
-    the other and repeats collapse before they are shuffled.
+    the other and repeats collapse before they are shuffled. Only digests of the lines travel.
     """
     in_file = landed_lines(files).select("path", "line", F.lit(1).alias("landed"), F.lit(0).alias("loaded"))
     in_bronze = bronze_lines(bronze).select("path", "line", F.lit(0).alias("landed"), F.lit(1).alias("loaded"))
