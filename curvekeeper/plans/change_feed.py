@@ -26,6 +26,7 @@ from curvekeeper.plans.refresh import (
     CurveStore,
     HealthGateFailed,
     in_parts,
+    read_observations,
     rebuild_touched_history,
     touched_parts,
     with_parts,
@@ -87,21 +88,19 @@ def refresh_day(spark: SparkSession, store: CurveStore, bronze: DataFrame, day:
     try:
         loaded = F.col("_ingested_at")
         rows = bronze.where((loaded >= F.lit(_midnight(day))) & (loaded < F.lit(_midnight(day + timedelta(days=1)))))
-        long_rows = reshape.typed_long(rows)
-        counts = quality.rule_metrics(long_rows, quality.LONG_RULES, "quotes_long")
+        counts = quality.rule_metrics(reshape.typed_long(rows), quality.LONG_RULES, "quotes_long")
         log.flow("quotes_long", expectations=quality.collect_metrics(counts))
         batch, observations = day.toordinal(), store.observations(0)
-        passing = quality.keep_passing(long_rows, quality.LONG_RULES).where("curve_date IS NOT NULL")
-        write_observations(passing, observations, batch)
+        write_observations(history.curve_rows(rows).where("curve_date IS NOT NULL"), observations, batch)
 
-        obs = spark.read.parquet(observations)
+        obs = read_observations(spark, observations)
         touched = touched_parts(obs, batch)
         log.flow("observations", rows=sum(touched.values()))
-        key_points = obs.where(in_parts(list(touched)) & F.col("maturity_months").isin([m for m, _ in curves.KEY_TENORS]))
+        yields = curves.newest_yields(obs.where(in_parts(list(touched))))
         published = with_parts(read_if_exists(spark, store.changes, CHANGE_SCHEMA)).where(
             (F.col("refresh_date") < F.lit(day)) & F.col("series_bucket").isin(list({bucket for _, bucket in touched}))
         )
-        changes = changed_rows(curves.key_tenor_pivot(history.current_values(key_points)), published.drop(*PARTS))
+        changes = changed_rows(yields, published.drop(*PARTS))
         target = os.path.join(store.changes, f"refresh_date={day}")
         changes.write.mode("overwrite").parquet(target)
         log.flow("gold_changes", rows=spark.read.parquet(target).count())
