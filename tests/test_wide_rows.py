@@ -48,3 +48,13 @@ def test_nothing_is_sorted_or_multiplied_before_rows_are_together(bronze, of):
     before_the_first_exchange = plan.split("Exchange")[-1]
     assert "hashpartitioning(series" in before_the_first_exchange
     assert "Sort" not in before_the_first_exchange and "Generate" not in before_the_first_exchange
+
+
+def test_repeated_deliveries_are_left_out_unless_files_share_a_time(spark):
+    times = [datetime(2025, 5, day, 6) for day in (6, 7, 8, 9, 10)]
+    # Made-up deliveries: at the fourth time two files differ, and the last repeats only one of them.
+    cells = [("4.0", "/a", 0), ("4.0", "/b", 1), ("4.0", "/c", 2), ("4.0", "/d", 3), ("4.2", "/e", 3), ("4.2", "/f", 4)]
+    rows = history.curve_rows(spark.createDataFrame([("05/05/2025", "S", None, ten, None, None, file, times[i]) for ten, file, i in cells], WIDE))
+    assert sorted(r[0] for r in history.without_repeats(rows).select("_source_file").collect()) == ["/a", "/d", "/e", "/f"]
+    versions = history.curve_rows_history(rows).select("yield_pct", "__START_AT", "__END_AT")
+    assert sorted(map(tuple, versions.collect())) == [(4.0, times[0], times[3]), (4.2, times[3], None)]
