@@ -55,3 +55,15 @@ def test_ingest_then_upkeep_equals_batch_history(spark):
         for r in kept.where("maturity_months = 120 AND curve_date = DATE'2021-05-14'").collect()
     )
     assert ten_year == [(7, 1.61), (8, 1.66), (9, 1.72)]
+
+
+def test_a_run_without_new_files_needs_no_tasks_to_list_many_folders(spark, tmp_path):
+    landing, bronze, checkpoint = (str(tmp_path / name) for name in ("landing", "bronze", "checkpoint"))
+    # Made-up deliveries, each in a folder of its own.
+    _land(landing, [(f"run={i}/a.csv", datetime(2021, 5, 7, 6, i), f"Date,Series,2 Yr\n05/14/2021,S{i},1.1\n") for i in range(40)])
+    ingest.ingest_available(spark, landing, bronze, checkpoint)
+    jobs = spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup(None))
+    ingest.ingest_available(spark, landing, bronze, checkpoint)
+    assert set(jobs.getJobIdsForGroup(None)) == before
+    assert ingest.read_bronze_map(spark, bronze).count() == 40
