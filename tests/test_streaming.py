@@ -6,7 +6,10 @@ import os
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
+
 from curvekeeper.operators import history
+from curvekeeper.operators.quality import RuleViolation
 from curvekeeper.plans.refresh import CurveStore
 from curvekeeper.streaming import ingest, upkeep
 
@@ -67,3 +70,15 @@ def test_a_run_without_new_files_needs_no_tasks_to_list_many_folders(spark, tmp_
     ingest.ingest_available(spark, landing, bronze, checkpoint)
     assert set(jobs.getJobIdsForGroup(None)) == before
     assert ingest.read_bronze_map(spark, bronze).count() == 40
+
+
+def test_batches_before_a_broken_rule_are_folded_at_once(spark, tmp_path):
+    # Made-up rows; the last one has a yield but no valid date.
+    days = ["05/14/2021", "05/13/2021", "14.05.2021"]
+    schema = "date string, series string, t_2_yr string, _source_file string, _file_modified_at timestamp"
+    batches = {i: spark.createDataFrame([(day, "S", "1.1", "/a", datetime(2021, 5, 15, i))], schema) for i, day in enumerate(days)}
+    store = CurveStore(str(tmp_path))
+    with pytest.raises(RuleViolation):
+        upkeep.fold_batches(spark, store, 0, batches)
+    assert sorted(r["curve_date"].day for r in upkeep.stored_history(spark, store).collect()) == [13, 14]
+    assert spark.read.parquet(store.run_log).where("details LIKE '%FAILED%'").count() == 1
