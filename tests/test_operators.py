@@ -201,6 +201,23 @@ def test_header_gate_and_header_binding(spark):
     assert rows["/l/b.csv"]["has_rescued"] and not rows["/l/a.csv"]["has_rescued"]
 
 
+def test_places_of_values_are_found_once_for_each_header(spark):
+    # Made-up files: a date and series between the values, and a header that repeats a name.
+    files = _files(spark, [
+        ("/l/mixed.csv", b"Date,1 Mo,Series,2 Mo\n03/06/2025,4.1,S,\n"),
+        ("/l/twice.csv", b"Date,1 Mo,1-mo\n03/06/2025,,4.3\n"),
+    ])
+    lines = landed.data_lines(files)
+    facts = {r["path"]: (r["repeated"], r["value_names"], r["value_places"]) for r in lines.collect()}
+    assert facts["/l/mixed.csv"] == (False, ["t_1_mo", "t_2_mo"], [1, 3])
+    assert facts["/l/twice.csv"][0]
+    rows = {r["_source_file"]: (r["date"], r["series"], r["cells"]) for r in landed.bronze_rows(lines).collect()}
+    assert rows == {
+        "/l/mixed.csv": ("03/06/2025", "S", {"t_1_mo": "4.1", "t_2_mo": None}),
+        "/l/twice.csv": ("03/06/2025", None, {"t_1_mo": "4.3"}),
+    }
+
+
 def test_damaged_files_load_with_all_their_cells(spark):
     # Made-up files: bytes that are not UTF-8, two headers with one name, a short and a long line.
     files = _files(spark, [
